@@ -1,0 +1,237 @@
+"""Jobs that compute a mart slice, write it and log the step.
+
+Every fill replaces exactly its own slices (a day of the turnover or balance
+mart, a period of form 101), so rerunning a job gives the same marts and only
+appends log rows.  Data is written first and logged after; a failed step
+leaves no log row and is rerun.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerwise.functions.dates import DateLike, as_date, date_lit, days_between, report_period, shift_days
+from ledgerwise.operators import balance as B
+from ledgerwise.operators import report as R
+from ledgerwise.operators.turnover import account_turnover
+from ledgerwise.sources.audit import AuditLog, Clock, Step, report_label, utc_now
+from ledgerwise.sources.csv import read_csv_typed, write_csv
+from ledgerwise.sources.tables import BankTables
+from ledgerwise.sources.warehouse import BALANCE, BALANCE_QUARANTINE, F101, F101_V2, TURNOVER, Warehouse
+from ledgerwise.schemas import DM_F101_ROUND_F
+
+SEED_DAY = dt.date(2017, 12, 31)
+EXPORT_FILE = "f101.csv"
+
+
+class Pipeline:
+    """The bank's daily and monthly jobs over one warehouse."""
+
+    def __init__(self, warehouse: Warehouse, tables: BankTables, clock: Clock = utc_now):
+        self.warehouse = warehouse
+        self.tables = tables
+        self.log = AuditLog(warehouse, clock)
+        self.clock = clock
+
+    # turnover ----------------------------------------------------------------
+
+    def posting_days(self, start: DateLike | None = None, end: DateLike | None = None) -> list[dt.date]:
+        """Days with at least one posting (a calendar-sized list)."""
+        p = self.tables.postings
+        if start is not None:
+            p = p.where(F.col("oper_date") >= date_lit(start))
+        if end is not None:
+            p = p.where(F.col("oper_date") <= date_lit(end))
+        return sorted(r[0] for r in p.select("oper_date").distinct().collect())
+
+    def fill_turnover(self, days: list[DateLike]) -> None:
+        """Replace the turnover mart's slices for ``days``, one log row per day.
+
+        All days are computed in one plan; each day uses its own account
+        versions and rates.  A requested day without postings is emptied.
+        """
+        days = sorted({as_date(d) for d in days})
+        if not days:
+            return
+        t = self.tables
+        postings = t.postings.where(F.col("oper_date").isin(days))
+        start = self.clock()
+        rows = account_turnover(postings, t.accounts, t.rates, days[0], days[-1])
+        present = self.posting_days(days[0], days[-1])
+        present = [{"on_date": d} for d in present if d in set(days)]
+        self.warehouse.overwrite_slices(TURNOVER, rows, [{"on_date": d} for d in days], present)
+        end = self.clock()
+        self.log.append(
+            [Step("dm", TURNOVER.name, "load data for", start, end, report_label(d)) for d in days]
+        )
+
+    def fill_turnover_range(self, start: DateLike | None = None, end: DateLike | None = None) -> list[dt.date]:
+        """Fill turnover for every posting day in ``[start, end]``; returns the days."""
+        days = self.posting_days(start, end)
+        self.fill_turnover(days)
+        return days
+
+    def fill_turnover_days(self, start: DateLike, end: DateLike) -> None:
+        """Fill turnover for every calendar day of ``[start, end]``."""
+        self.fill_turnover(days_between(start, end))
+
+    # balances ----------------------------------------------------------------
+
+    def seed_balances(self, rate_date: DateLike = SEED_DAY) -> None:
+        """Create the balance mart from the opening balances, valued at ``rate_date``."""
+        seed = B.opening_balance(self.tables.balances, self.tables.rates, rate_date)
+        self.warehouse.replace(BALANCE, seed)
+
+    def fill_balance_day(self, day: DateLike) -> None:
+        """Roll the balance mart forward to ``day`` from the day before."""
+        day = as_date(day)
+        start = self.clock()
+        previous = self.warehouse.read_slice(BALANCE, on_date=shift_days(day, -1))
+        turnover = self.warehouse.read_slice(TURNOVER, on_date=day)
+        rows = B.roll_forward(self.tables.accounts, previous, turnover, day)
+        self.warehouse.overwrite_slices(BALANCE, rows, [{"on_date": day}], None)
+        self.log.append([Step("dm", BALANCE.name, "load data", start, self.clock(), report_label(day))])
+
+    def _turnover_between(self, start: dt.date, end: dt.date) -> DataFrame:
+        mart = self.warehouse.read(TURNOVER)
+        return mart.where((F.col("on_date") >= date_lit(start)) & (F.col("on_date") <= date_lit(end)))
+
+    def backfill(self, start: DateLike, end: DateLike, resume_from: DateLike | None = None) -> None:
+        """Fill the balance mart for every day of ``[start, end]`` in one plan.
+
+        The seed is the mart's slice of the day before ``start`` and turnover is
+        read from the turnover mart.  Accounts that would get two rows on one
+        day are quarantined over the whole range and written to the quarantine
+        table.  With ``resume_from``, only days from that one on are recomputed,
+        rolling forward from the mart's slice of the day before it.
+        """
+        start, end = as_date(start), as_date(end)
+        first = as_date(resume_from) if resume_from is not None else start
+        if first > end:
+            return
+        t_start = self.clock()
+        accounts = self.tables.accounts
+        turnover = self._turnover_between(start, end)
+        seed = self.warehouse.read_slice(BALANCE, on_date=shift_days(start, -1))
+        daily = B.daily_inputs(accounts, turnover, seed, start, end).checkpoint()
+        held = B.quarantine(daily)
+        self.warehouse.overwrite_slices(
+            BALANCE_QUARANTINE,
+            held.withColumn("from_date", date_lit(start)).withColumn("to_date", date_lit(end)),
+            [{"from_date": start, "to_date": end}],
+            None,
+        )
+        if first == start:
+            rows = B.running_balances(daily, start)
+        else:
+            prev = self.warehouse.read_slice(BALANCE, on_date=shift_days(first, -1))
+            part = B.daily_inputs(accounts, turnover, prev, first, end).checkpoint()
+            rows = B.running_balances(part, first, exclude=held)
+        days = days_between(first, end)
+        kept = daily.join(held.select("account_rk"), "account_rk", "left_anti").where(F.col("on_date") >= date_lit(first))
+        present = [{"on_date": r[0]} for r in kept.select("on_date").distinct().collect()]
+        self.warehouse.overwrite_slices(BALANCE, rows, [{"on_date": d} for d in days], present)
+        t_end = self.clock()
+        self.log.append([Step("dm", BALANCE.name, "load data", t_start, t_end, report_label(d)) for d in days])
+
+    def completed_balance_days(self, start: DateLike, end: DateLike) -> set[dt.date]:
+        days = self.log.completed_days(BALANCE.name, "load data")
+        days = days.where((F.col("day") >= date_lit(start)) & (F.col("day") <= date_lit(end)))
+        return {r[0] for r in days.collect()}
+
+    def resume_backfill(self, start: DateLike, end: DateLike) -> dt.date | None:
+        """Finish an interrupted backfill from the first day not logged as done.
+
+        Returns that day, or None when every day is logged.
+        """
+        done = self.completed_balance_days(start, end)
+        todo = [d for d in days_between(start, end) if d not in done]
+        if not todo:
+            return None
+        self.backfill(start, end, resume_from=todo[0])
+        return todo[0]
+
+    def refresh_late_day(self, day: DateLike, start: DateLike, end: DateLike) -> None:
+        """After late postings for ``day``: refill its turnover, then every
+        balance day from ``day`` to ``end`` of the backfill range ``[start, end]``."""
+        self.fill_turnover([day])
+        self.backfill(start, end, resume_from=day)
+
+    # form 101 ----------------------------------------------------------------
+
+    def form_101(self, report_date: DateLike) -> DataFrame:
+        """Form 101 rows for the month before ``report_date``, from the marts."""
+        start, end, opening_day = report_period(report_date)
+        return R.form_101(
+            self.tables.chart,
+            self.tables.accounts,
+            self.warehouse.read_slice(BALANCE, on_date=opening_day),
+            self.warehouse.read_slice(BALANCE, on_date=end),
+            self._turnover_between(start, end),
+            report_date,
+        )
+
+    def ledger_measures(self, report_date: DateLike) -> DataFrame:
+        start, end, opening_day = report_period(report_date)
+        pairs = R.ledger_pairs(
+            self.tables.accounts,
+            self.warehouse.read_slice(BALANCE, on_date=opening_day),
+            self.warehouse.read_slice(BALANCE, on_date=end),
+            self._turnover_between(start, end),
+            start,
+            end,
+        )
+        return R.ledger_measures(pairs)
+
+    def fill_form_101(self, report_date: DateLike) -> None:
+        """Replace the report's (from_date, to_date) slice and log it."""
+        start, end, _ = report_period(report_date)
+        t_start = self.clock()
+        rows = self.form_101(report_date).checkpoint()
+        present = [{"from_date": start, "to_date": end}] if not rows.isEmpty() else []
+        self.warehouse.overwrite_slices(F101, rows, [{"from_date": start, "to_date": end}], present)
+        self.log.append([Step("dm", F101.name, "load data", t_start, self.clock(), report_label(as_date(report_date)))])
+
+    def export_form_101(self, out_dir: str) -> str:
+        """Write the whole report table, all periods, as one headed CSV file."""
+        path = f"{out_dir.rstrip('/')}/{EXPORT_FILE}"
+        t_start = self.clock()
+        write_csv(self.warehouse.read(F101), path, sep=",", single_file=True)
+        self.log.append([Step("dm", F101.name, "export data", t_start, self.clock(), "export data to local csv")])
+        return path
+
+    def import_form_101(self, path: str) -> None:
+        """Load an exported report file into the second report table."""
+        t_start = self.clock()
+        rows = read_csv_typed(self.warehouse.spark, path, DM_F101_ROUND_F, sep=",", encoding="utf-8", day_first=False)
+        self.warehouse.replace(F101_V2, rows)
+        self.log.append([Step("dm", F101_V2.name, "f101_v2", t_start, self.clock(), "")])
+
+    # whole runs --------------------------------------------------------------
+
+    def close_month(self, report_date: DateLike, export_dir: str | None = None, seed_day: DateLike = SEED_DAY) -> None:
+        """Close the month before ``report_date`` end to end: daily turnover,
+        the balance seed, the daily balances, form 101 and its export."""
+        start, end, opening_day = report_period(report_date)
+        self.fill_turnover_days(start, end)
+        if as_date(opening_day) == as_date(seed_day):
+            self.seed_balances(seed_day)
+        self.backfill(start, end)
+        self.fill_form_101(report_date)
+        if export_dir is not None:
+            self.export_form_101(export_dir)
+
+    def close_months(self, report_dates: list[DateLike], seed_day: DateLike = SEED_DAY) -> None:
+        """Several consecutive months: balances rolled over the whole span in one
+        run (quarantine over the whole span), then one report per month."""
+        periods = [report_period(d) for d in report_dates]
+        start = min(p[0] for p in periods)
+        end = max(p[1] for p in periods)
+        self.fill_turnover_range(start, end)
+        self.seed_balances(seed_day)
+        self.backfill(start, end)
+        for d in report_dates:
+            self.fill_form_101(d)

@@ -73,7 +73,7 @@ def parse_day_first(text: Column, what: str = "date") -> Column:
     NULL or a shifted date.
     """
     t = F.trim(text)
-    parsed = F.coalesce(*[F.try_to_date(t, F.lit(p)) for p in DAY_FIRST_PATTERNS])
+    parsed = F.coalesce(*[F.try_to_date(t, p) for p in DAY_FIRST_PATTERNS])
     return (
         F.when(t.isNull() | (t == F.lit("")), F.lit(None).cast("date"))
         .when(parsed.isNull(), F.raise_error(F.concat(F.lit(f"unparsable {what}: '"), text, F.lit("'"))).cast("date"))

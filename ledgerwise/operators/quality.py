@@ -169,3 +169,58 @@ def accounts_valid_on(accounts: DataFrame, day: DateLike) -> DataFrame:
 def currency_class_split(accounts: DataFrame) -> DataFrame:
     """Every version tagged 'rub', 'val' or NULL (unknown code)."""
     return accounts.select("account_rk", "currency_code", START, END, currency_class(F.col("currency_code")).alias("currency_class"))
+
+
+def balance_reconciliation(
+    accounts: DataFrame,
+    opening: DataFrame,
+    turnover: DataFrame,
+    balances: DataFrame,
+    start: DateLike,
+    end: DateLike,
+) -> DataFrame:
+    """Closing balance against opening plus signed turnover, for simple accounts.
+
+    Simple accounts have exactly one distinct version, valid on every day of
+    ``[start, end]``, with an exact active or passive letter, and a balance
+    row on ``end`` in ``balances`` (so they were not quarantined).
+    ``opening`` holds the seed rows of the day before ``start``; a missing or
+    NULL opening counts as 0, as do NULL turnovers.  ``difference`` is 0 when
+    the roll-forward is consistent.
+    """
+    versions = accounts.distinct().groupBy("account_rk").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(START).alias("v_from"),
+        F.max(END).alias("v_to"),
+        F.max("char_type").alias("char_type"),
+    )
+    simple = versions.where(
+        (F.col("n") == 1)
+        & (F.col("v_from") <= date_lit(start))
+        & (F.col("v_to") >= date_lit(end))
+        & F.col("char_type").isin(ACTIVE, PASSIVE)
+    ).select("account_rk", "char_type")
+    seed = opening.select("account_rk", "balance_out").distinct().groupBy("account_rk").agg(F.max("balance_out").alias("opening"))
+    turns = (
+        turnover.where((F.col("on_date") >= date_lit(start)) & (F.col("on_date") <= date_lit(end)))
+        .groupBy("account_rk")
+        .agg(
+            to_money(F.sum(F.coalesce(F.col("debet_amount"), F.lit(0)))).alias("debit_total"),
+            to_money(F.sum(F.coalesce(F.col("credit_amount"), F.lit(0)))).alias("credit_total"),
+        )
+    )
+    closing = balances.where(F.col("on_date") == date_lit(end)).select("account_rk", F.col("balance_out").alias("closing"))
+    rows = simple.join(closing, "account_rk").join(seed, "account_rk", "left").join(turns, "account_rk", "left")
+    o = F.coalesce(F.col("opening"), F.lit(0).cast("decimal(23,8)"))
+    d = F.coalesce(F.col("debit_total"), F.lit(0).cast("decimal(23,8)"))
+    c = F.coalesce(F.col("credit_total"), F.lit(0).cast("decimal(23,8)"))
+    expected = F.when(F.col("char_type") == F.lit(ACTIVE), o + d - c).otherwise(o - d + c)
+    return rows.select(
+        "account_rk",
+        "char_type",
+        to_money(o).alias("opening"),
+        to_money(d).alias("debit_total"),
+        to_money(c).alias("credit_total"),
+        "closing",
+        to_money(F.col("closing") - expected).alias("difference"),
+    )

@@ -50,21 +50,26 @@ def ledger_accounts_in_period(chart: DataFrame, accounts: DataFrame, start: Date
 
 def ledger_pairs(
     accounts: DataFrame,
-    opening: DataFrame,
-    closing: DataFrame,
-    turnover: DataFrame,
+    opening: DataFrame | None,
+    closing: DataFrame | None,
+    turnover: DataFrame | None,
     start: DateLike,
     end: DateLike,
 ) -> DataFrame:
     """Every fact row of the period paired with each open version of its account.
 
     ``opening`` and ``closing`` are balance rows of the opening and closing day;
-    ``turnover`` is cut to ``[start, end]`` here.  Columns: ledger_account,
-    currency_class, kind, a (balance or debit in rubles), b (credit in rubles).
+    ``turnover`` is cut to ``[start, end]`` here.  A part given as None is left
+    out, for measures that need only some of the facts.  Columns:
+    ledger_account, currency_class, kind, a (balance or debit in rubles),
+    b (credit in rubles).
     """
-    facts = (
-        opening.select("account_rk", F.lit(OPENING).alias("kind"), F.col("balance_out_rub").alias("a"), F.lit(None).cast(MONEY).alias("b"))
-        .unionByName(
+    no_credit = F.lit(None).cast(MONEY).alias("b")
+    parts = []
+    if opening is not None:
+        parts.append(opening.select("account_rk", F.lit(OPENING).alias("kind"), F.col("balance_out_rub").alias("a"), no_credit))
+    if turnover is not None:
+        parts.append(
             turnover.where((F.col("on_date") >= date_lit(start)) & (F.col("on_date") <= date_lit(end))).select(
                 "account_rk",
                 F.lit(TURNOVER).alias("kind"),
@@ -72,10 +77,11 @@ def ledger_pairs(
                 F.col("credit_amount_rub").alias("b"),
             )
         )
-        .unionByName(
-            closing.select("account_rk", F.lit(CLOSING).alias("kind"), F.col("balance_out_rub").alias("a"), F.lit(None).cast(MONEY).alias("b"))
-        )
-    )
+    if closing is not None:
+        parts.append(closing.select("account_rk", F.lit(CLOSING).alias("kind"), F.col("balance_out_rub").alias("a"), no_credit))
+    facts = parts[0]
+    for p in parts[1:]:
+        facts = facts.unionByName(p)
     versions = ledger_versions(accounts, start, end).select(
         "account_rk", "ledger_account", currency_class(F.col("currency_code")).alias("currency_class")
     )

@@ -20,15 +20,15 @@ from ledgerwise.operators.turnover import account_turnover
 from ledgerwise.sources.audit import AuditLog, Clock, Step, report_label, utc_now
 from ledgerwise.sources.csv import read_csv_typed, write_csv
 from ledgerwise.sources.tables import BankTables
-from ledgerwise.sources.warehouse import BALANCE, BALANCE_QUARANTINE, F101, F101_V2, TURNOVER, Warehouse
+from ledgerwise.sources.warehouse import BALANCE, BALANCE_QUARANTINE, DETAIL, F101, F101_V2, TURNOVER, Warehouse
 from ledgerwise.schemas import DM_F101_ROUND_F
 
 SEED_DAY = dt.date(2017, 12, 31)
 EXPORT_FILE = "f101.csv"
 
 
-class Pipeline:
-    """The bank's daily and monthly jobs over one warehouse."""
+class LedgerJobs:
+    """The bank's load, daily and monthly jobs over one warehouse."""
 
     def __init__(self, warehouse: Warehouse, tables: BankTables, clock: Clock = utc_now):
         self.warehouse = warehouse
@@ -36,6 +36,30 @@ class Pipeline:
         self.log = AuditLog(warehouse, clock)
         self.clock = clock
 
+    # loads -------------------------------------------------------------------
+
+    def load_table(
+        self,
+        name: str,
+        path: str,
+        sep: str,
+        encoding: str = "utf-8",
+        stage_name: str = "load data",
+        description: str | None = "",
+    ) -> DataFrame:
+        """Replace detail table ``name`` from a headed delimited file and log it.
+
+        The file is read with the table's declared schema (dates day first);
+        a non-empty value that does not parse fails the load, and nothing is
+        written or logged.  Returns the loaded table as written.
+        """
+        spec = DETAIL[name]
+        t_start = self.clock()
+        rows = read_csv_typed(self.warehouse.spark, path, spec.schema, sep=sep, encoding=encoding, day_first=True)
+        self.warehouse.replace(spec, rows)
+        self.log.append([Step("ds", name, stage_name, t_start, self.clock(), description)])
+        return self.warehouse.read(spec)
+
     # turnover ----------------------------------------------------------------
 
     def posting_days(self, start: DateLike | None = None, end: DateLike | None = None) -> list[dt.date]:

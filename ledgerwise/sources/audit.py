@@ -80,7 +80,7 @@ class AuditLog:
     def completed_days(self, table_name: str, stage_name: str) -> DataFrame:
         """Report days logged as done for a table and stage (one column ``day``)."""
         log = self.read().where((F.col("table_name") == table_name) & (F.col("stage_name") == stage_name))
-        day = F.try_to_date(F.regexp_extract(F.col("description"), r"(\d{4}-\d{2}-\d{2})$", 1), F.lit("yyyy-MM-dd"))
+        day = F.try_to_date(F.regexp_extract(F.col("description"), r"(\d{4}-\d{2}-\d{2})$", 1), "yyyy-MM-dd")
         return log.select(day.alias("day")).where(F.col("day").isNotNull()).distinct()
 
 

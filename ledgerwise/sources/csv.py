@@ -110,7 +110,7 @@ def typed_column(text: Column, field: T.StructField, day_first: bool = True) ->
     if isinstance(dtype, T.DateType):
         if day_first:
             return parse_day_first(text, name)
-        return _strict(text, F.try_to_date(t, F.lit("yyyy-MM-dd")), name, dtype)
+        return _strict(text, F.try_to_date(t, "yyyy-MM-dd"), name, dtype)
     if isinstance(dtype, T.TimestampType):
         return _strict(text, F.try_to_timestamp(t), name, dtype)
     return _strict(text, t.try_cast(dtype), name, dtype)
@@ -164,19 +164,27 @@ def write_csv(
     encoding: str = "utf-8",
     date_format: str = "yyyy-MM-dd",
     single_file: bool = False,
+    mode: str = "errorifexists",
 ) -> None:
-    """Write a headed delimited file set at ``path`` (replacing it).
+    """Write a headed delimited file set at ``path``.
 
     NULL is an empty field and an empty text is ``""``; fields are quoted
     only where they hold the delimiter, a quote or a line break, and quotes
     are doubled.  ``single_file`` writes one part file, for outputs of a
-    known small size.
+    known small size.  A single-byte code page that Spark does not encode
+    natively is written through ISO-8859-1 after mapping its letters back to
+    their byte values, the inverse of ``read_csv_text``.
     """
     out = csv_ready(df, date_format)
+    if not _is_native(encoding):
+        src, dst = single_byte_translation(encoding)
+        names = [n.translate(str.maketrans(dst, src)) for n in out.columns]
+        out = out.select([F.translate(F.col(f"`{c}`"), dst, src).alias(n) for c, n in zip(out.columns, names)])
+        encoding = LATIN1
     if single_file:
         out = out.coalesce(1)
     (
-        out.write.mode("overwrite")
+        out.write.mode(mode)
         .option("header", "true")
         .option("sep", sep)
         .option("encoding", encoding)

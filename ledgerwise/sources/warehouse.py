@@ -106,7 +106,7 @@ class Warehouse:
 
     def replace(self, spec: TableSpec, df: DataFrame) -> None:
         """Replace the table's rows; the schema stays the declared one."""
-        writer = select_declared(df, spec.schema).write.mode("overwrite")
+        writer = select_declared(df, spec.schema).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(spec))

@@ -9,6 +9,7 @@ leaves no log row and is rerun.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,28 @@ SEED_DAY = dt.date(2017, 12, 31)
 EXPORT_FILE = "f101.csv"
 
 
+@dataclass(frozen=True)
+class BankFile:
+    """How the bank delivers one detail table: delimiter, code page, log stage."""
+
+    sep: str
+    encoding: str
+    stage_name: str
+
+
+# The bank's delivery formats: opening balances comma-delimited, the currency
+# dictionary in the Windows Latin code page, everything else semicolon-delimited
+# UTF-8.  Postings are logged as a regular load, the rest as first loads.
+BANK_FILES = {
+    "ft_posting_f": BankFile(";", "utf-8", "load data"),
+    "ft_balance_f": BankFile(",", "utf-8", "first load data"),
+    "md_account_d": BankFile(";", "utf-8", "first load data"),
+    "md_exchange_rate_d": BankFile(";", "utf-8", "first load data"),
+    "md_ledger_account_s": BankFile(";", "utf-8", "first load data"),
+    "md_currency_d": BankFile(";", "cp1252", "first load data"),
+}
+
+
 class LedgerJobs:
     """The bank's load, daily and monthly jobs over one warehouse."""
 
@@ -60,6 +83,23 @@ class LedgerJobs:
         self.log.append([Step("ds", name, stage_name, t_start, self.clock(), description)])
         return self.warehouse.read(spec)
 
+    def load_bank_file(self, name: str, path: str, description: str | None = "") -> DataFrame:
+        """Replace detail table ``name`` from a file in the bank's format for it."""
+        f = BANK_FILES[name]
+        return self.load_table(name, path, f.sep, f.encoding, f.stage_name, description)
+
+    def reload_all(self, paths: dict[str, str]) -> DataFrame:
+        """Replace each named detail table from its file; rows loaded per table.
+
+        Tables are loaded one after another, each logged on success, so a
+        failed file leaves the tables before it loaded and logged.
+        """
+        counts = []
+        for name, path in paths.items():
+            loaded = self.load_bank_file(name, path)
+            counts.append(("ds", name, loaded.count()))
+        return self.warehouse.spark.createDataFrame(counts, "schema_name string, table_name string, rows_loaded bigint")
+
     # turnover ----------------------------------------------------------------
 
     def posting_days(self, start: DateLike | None = None, end: DateLike | None = None) -> list[dt.date]:

@@ -197,19 +197,25 @@ def quarantine(daily: DataFrame) -> DataFrame:
     )
 
 
-def running_balances(daily: DataFrame, start: DateLike, exclude: DataFrame | None = None) -> DataFrame:
-    """Balances from ``daily_inputs``: seed plus running signed turnover per island.
-
-    Accounts quarantined within ``daily`` are dropped, and so are those listed
-    in ``exclude`` (a frame with ``account_rk``), used when a run resumes part
-    way through a range whose quarantine was decided over the whole range.
+def flag_and_roll(daily: DataFrame, start: DateLike, exclude: DataFrame | None = None) -> DataFrame:
+    """Balances from ``daily_inputs`` for every account, with quarantine flags.
+
+    Adds ``duplicated`` (this day has two versions, turnovers or seeds) and
+    ``bad`` (1 when any day of the account is duplicated); the balance is
+    the seed plus a running sum of signed turnover per island.  All windows
+    partition by account, so the plan shuffles once, in ``daily_inputs``.
+    Accounts listed in ``exclude`` (a frame with ``account_rk``) are dropped,
+    for a run that resumes part way through a range whose quarantine was
+    decided over the whole range.
     """
     by_account = Window.partitionBy("account_rk")
     by_day = by_account.orderBy("on_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sign = type_sign(F.col("char_type"))
     known = sign.isNotNull()
 
-    rows = daily.withColumn("bad", F.max(_duplicated(daily).cast("int")).over(by_account)).where(F.col("bad") == 0)
+    rows = daily.withColumn("duplicated", _duplicated(daily)).withColumn(
+        "bad", F.max(F.col("duplicated").cast("int")).over(by_account)
+    )
     if exclude is not None:
         rows = rows.join(exclude.select("account_rk").distinct(), "account_rk", "left_anti")
 
@@ -234,9 +240,30 @@ def running_balances(daily: DataFrame, start: DateLike, exclude: DataFrame | Non
         to_money(F.when(known, F.sum(to_money(delta)).over(island))).alias("balance_out"),
         "on_date",
         to_money(F.when(known, F.sum(to_money(delta_rub)).over(island))).alias("balance_out_rub"),
+        "duplicated",
+        "bad",
+        "versions",
+        "turnovers",
+        "seeds",
     )
 
 
+def kept_balances(flagged: DataFrame) -> DataFrame:
+    """The balance rows of accounts that are not quarantined."""
+    return flagged.where(F.col("bad") == 0).select(*BALANCE_COLUMNS)
+
+
+def quarantine_of(flagged: DataFrame) -> DataFrame:
+    """Quarantined accounts from ``flag_and_roll`` output, as ``quarantine`` gives them."""
+    return quarantine(flagged.where(F.col("duplicated")))
+
+
+def running_balances(daily: DataFrame, start: DateLike, exclude: DataFrame | None = None) -> DataFrame:
+    """Balances from ``daily_inputs``: seed plus running signed turnover per
+    island, for accounts that are not quarantined (see ``flag_and_roll``)."""
+    return kept_balances(flag_and_roll(daily, start, exclude))
+
+
 def backfill(
     accounts: DataFrame,
     turnover: DataFrame,

@@ -111,11 +111,13 @@ class LedgerJobs:
             p = p.where(F.col("oper_date") <= date_lit(end))
         return sorted(r[0] for r in p.select("oper_date").distinct().collect())
 
-    def fill_turnover(self, days: list[DateLike]) -> None:
+    def fill_turnover(self, days: list[DateLike], posting_days: list[DateLike] | None = None) -> None:
         """Replace the turnover mart's slices for ``days``, one log row per day.
 
         All days are computed in one plan; each day uses its own account
         versions and rates.  A requested day without postings is emptied.
+        ``posting_days``, when the caller already knows it, lists the days
+        that have postings and saves a scan.
         """
         days = sorted({as_date(d) for d in days})
         if not days:
@@ -124,8 +126,10 @@ class LedgerJobs:
         postings = t.postings.where(F.col("oper_date").isin(days))
         start = self.clock()
         rows = account_turnover(postings, t.accounts, t.rates, days[0], days[-1])
-        present = self.posting_days(days[0], days[-1])
-        present = [{"on_date": d} for d in present if d in set(days)]
+        if posting_days is None:
+            posting_days = self.posting_days(days[0], days[-1])
+        wanted = set(days)
+        present = [{"on_date": as_date(d)} for d in posting_days if as_date(d) in wanted]
         self.warehouse.overwrite_slices(TURNOVER, rows, [{"on_date": d} for d in days], present)
         end = self.clock()
         self.log.append(
@@ -135,7 +139,7 @@ class LedgerJobs:
     def fill_turnover_range(self, start: DateLike | None = None, end: DateLike | None = None) -> list[dt.date]:
         """Fill turnover for every posting day in ``[start, end]``; returns the days."""
         days = self.posting_days(start, end)
-        self.fill_turnover(days)
+        self.fill_turnover(days, posting_days=days)
         return days
 
     def fill_turnover_days(self, start: DateLike, end: DateLike) -> None:
@@ -180,23 +184,27 @@ class LedgerJobs:
         accounts = self.tables.accounts
         turnover = self._turnover_between(start, end)
         seed = self.warehouse.read_slice(BALANCE, on_date=shift_days(start, -1))
-        daily = B.daily_inputs(accounts, turnover, seed, start, end).checkpoint()
-        held = B.quarantine(daily)
+        daily = B.daily_inputs(accounts, turnover, seed, start, end)
+        if first == start:
+            # One shuffle by account for the inputs, the flags and the running
+            # sums; the checkpoint then serves both the mart and the quarantine.
+            flagged = B.flag_and_roll(daily, start).checkpoint()
+            held = B.quarantine_of(flagged)
+            rows = B.kept_balances(flagged)
+        else:
+            daily = daily.checkpoint()
+            held = B.quarantine(daily)
+            prev = self.warehouse.read_slice(BALANCE, on_date=shift_days(first, -1))
+            part = B.daily_inputs(accounts, turnover, prev, first, end).checkpoint()
+            rows = B.running_balances(part, first, exclude=held)
         self.warehouse.overwrite_slices(
             BALANCE_QUARANTINE,
             held.withColumn("from_date", date_lit(start)).withColumn("to_date", date_lit(end)),
             [{"from_date": start, "to_date": end}],
             None,
         )
-        if first == start:
-            rows = B.running_balances(daily, start)
-        else:
-            prev = self.warehouse.read_slice(BALANCE, on_date=shift_days(first, -1))
-            part = B.daily_inputs(accounts, turnover, prev, first, end).checkpoint()
-            rows = B.running_balances(part, first, exclude=held)
         days = days_between(first, end)
-        kept = daily.join(held.select("account_rk"), "account_rk", "left_anti").where(F.col("on_date") >= date_lit(first))
-        present = [{"on_date": r[0]} for r in kept.select("on_date").distinct().collect()]
+        present = [{"on_date": r[0]} for r in rows.select("on_date").distinct().collect()]
         self.warehouse.overwrite_slices(BALANCE, rows, [{"on_date": d} for d in days], present)
         t_end = self.clock()
         self.log.append([Step("dm", BALANCE.name, "load data", t_start, t_end, report_label(d)) for d in days])

@@ -28,7 +28,7 @@ from ledgerwise.schemas import DM_F101_ROUND_F
 from ledgerwise.sources.audit import with_durations
 from ledgerwise.sources.csv import read_csv_typed
 from ledgerwise.sources.tables import BankTables, read_table
-from ledgerwise.sources.warehouse import BALANCE, F101, F101_V2, TURNOVER, Warehouse
+from ledgerwise.sources.warehouse import BALANCE, BALANCE_QUARANTINE, F101, F101_V2, TURNOVER, Warehouse
 
 REPORT_DATE = dt.date(2018, 2, 1)
 TURNOVER_DAY = dt.date(2018, 1, 31)
@@ -266,6 +266,18 @@ def balance_backfill(spark: SparkSession, source_dir: str, report_date: DateLike
     return _between(jobs.warehouse.read(BALANCE), start, end)
 
 
+def backfill_quarantine(spark: SparkSession, source_dir: str, report_date: DateLike = REPORT_DATE) -> DataFrame:
+    """Accounts the month's backfill leaves out because some valid day would get
+    two balance rows: the first such day and the largest numbers of distinct
+    versions, turnover rows and seed rows on those days."""
+    start, end, _ = report_period(report_date)
+    jobs = jobs_for(spark, source_dir, "backfill-quarantine")
+    jobs.fill_turnover_days(start, end)
+    jobs.seed_balances()
+    jobs.backfill(start, end)
+    return jobs.warehouse.read(BALANCE_QUARANTINE)
+
+
 def form_101(spark: SparkSession, source_dir: str, report_date: DateLike = REPORT_DATE) -> DataFrame:
     """Close the month and return its form 101 rows."""
     start, end, _ = report_period(report_date)

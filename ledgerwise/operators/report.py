@@ -7,7 +7,7 @@ account versions open in the period, and computes every measure with one
 conditional aggregate per ledger number.  The aggregate is tiny (one row per
 ledger) and is joined to the small chart of accounts last.
 
-Multiplicity follows the bank's original report: an account with k versions
+Multiplicity follows the bank's established report: an account with k versions
 open in the period counts k times; a chart row repeated in all three of
 (chapter, ledger_account, characteristic) multiplies ``balance_in_total``, and
 every chart row with the same ledger number multiplies the other measures.

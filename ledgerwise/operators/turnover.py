@@ -166,8 +166,16 @@ def posting_account_lookup(postings: DataFrame, accounts: DataFrame) -> DataFram
 
     A leg with no valid version (or a NULL account) keeps one row with NULL
     version attributes; overlapping or repeated versions multiply legs.
+
+    Versions are first resolved once per distinct (day, account) pair, a
+    small set, and legs are then joined on the pair.  Keying the leg join by
+    day as well as account spreads a busy account's legs over one key per
+    day instead of sending them all to one task.
     """
     legs = posting_legs(postings)
+    pairs = legs.where(F.col("account_rk").isNotNull()).select(
+        F.col("oper_date").alias("p_date"), F.col("account_rk").alias("p_account_rk")
+    ).distinct()
     v = bounded_broadcast(
         accounts.select(
             F.col("account_rk").alias("v_account_rk"),
@@ -178,9 +186,14 @@ def posting_account_lookup(postings: DataFrame, accounts: DataFrame) -> DataFram
             F.col(END).alias("v_to"),
         )
     )
-    day = F.col("oper_date")
+    day = F.col("p_date")
+    resolved = pairs.join(
+        v, (F.col("p_account_rk") == F.col("v_account_rk")) & (F.col("v_from") <= day) & (F.col("v_to") >= day)
+    ).select("p_date", "p_account_rk", "v_currency_rk", "v_currency_code", "v_char_type")
     joined = legs.join(
-        v, (F.col("account_rk") == F.col("v_account_rk")) & (F.col("v_from") <= day) & (F.col("v_to") >= day), "left"
+        resolved,
+        (F.col("oper_date") == F.col("p_date")) & (F.col("account_rk") == F.col("p_account_rk")),
+        "left",
     )
     return joined.select(
         "oper_date",

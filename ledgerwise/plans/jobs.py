@@ -149,9 +149,13 @@ class LedgerJobs:
     # balances ----------------------------------------------------------------
 
     def seed_balances(self, rate_date: DateLike = SEED_DAY) -> None:
-        """Create the balance mart from the opening balances, valued at ``rate_date``."""
+        """Fill the balance mart's seed days from the opening balances, valued at
+        ``rate_date``.  Only the days the opening balances carry are replaced, so
+        rerunning an early month leaves later months' balances in place."""
         seed = B.opening_balance(self.tables.balances, self.tables.rates, rate_date)
-        self.warehouse.replace(BALANCE, seed)
+        days = self.tables.balances.select("on_date").distinct().where(F.col("on_date").isNotNull())
+        slices = [{"on_date": r[0]} for r in days.collect()]
+        self.warehouse.overwrite_slices(BALANCE, seed, slices, slices)
 
     def fill_balance_day(self, day: DateLike) -> None:
         """Roll the balance mart forward to ``day`` from the day before."""

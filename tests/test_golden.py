@@ -192,3 +192,18 @@ def test_refilling_an_emptied_day_removes_its_rows(spark, golden_dir):
         mart = jobs.warehouse.read(TURNOVER)
         assert mart.where(F.col("on_date") == d("2018-01-02")).count() == 0
         assert sorted(mart.collect(), key=repr) == sorted(before, key=repr)
+
+
+def test_rerunning_a_closed_month_changes_no_mart(spark, golden_dir):
+    from ledgerwise.sources.warehouse import BALANCE, F101
+
+    jobs = LedgerJobs(Warehouse.fresh(spark, "rerun-test"), BankTables.read(spark, golden_dir))
+    jobs.close_months(["2018-02-01", "2018-03-01", "2018-04-01"])
+
+    def marts():
+        return [sorted(jobs.warehouse.read(spec).collect(), key=repr) for spec in (TURNOVER, BALANCE, F101)]
+
+    before, log_before = marts(), jobs.log.read().count()
+    jobs.close_month("2018-02-01")
+    assert marts() == before
+    assert jobs.log.read().count() > log_before

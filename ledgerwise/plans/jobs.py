@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerwise.functions.dates import DateLike, as_date, date_lit, days_between, report_period, shift_days
 from ledgerwise.operators import balance as B
 from ledgerwise.operators import report as R
+from ledgerwise.operators.temporal import valid_on
 from ledgerwise.operators.turnover import account_turnover
 from ledgerwise.sources.audit import AuditLog, Clock, Step, report_label, utc_now
 from ledgerwise.sources.csv import read_csv_typed, write_csv
@@ -164,7 +165,9 @@ class LedgerJobs:
         previous = self.warehouse.read_slice(BALANCE, on_date=shift_days(day, -1))
         turnover = self.warehouse.read_slice(TURNOVER, on_date=day)
         rows = B.roll_forward(self.tables.accounts, previous, turnover, day)
-        self.warehouse.overwrite_slices(BALANCE, rows, [{"on_date": day}], None)
+        # The day has rows exactly when some account version is valid on it.
+        present = [] if valid_on(self.tables.accounts, day).isEmpty() else [{"on_date": day}]
+        self.warehouse.overwrite_slices(BALANCE, rows, [{"on_date": day}], present)
         self.log.append([Step("dm", BALANCE.name, "load data", start, self.clock(), report_label(day))])
 
     def _turnover_between(self, start: dt.date, end: dt.date) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from ledgerwise import schemas as S
 from ledgerwise.schemas import select_declared
+from ledgerwise.sources.checkpoints import checkpoint_folder
 
 
 @dataclass(frozen=True)
@@ -60,14 +61,6 @@ def _slice_path(key_values: dict) -> str:
     return "/".join(parts)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
-    return folder.rstrip("/")
-
-
 class Warehouse:
     """Tables under one root folder."""
 
@@ -78,7 +71,7 @@ class Warehouse:
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
         """A new, empty warehouse inside the session's shared checkpoint folder."""
-        return cls(spark, f"{shared_folder(spark)}/ledgerwise-{label}-{uuid.uuid4().hex}")
+        return cls(spark, f"{checkpoint_folder(spark).rstrip('/')}/ledgerwise-{label}-{uuid.uuid4().hex}")
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.schema_name}/{spec.name}"

@@ -1,4 +1,4 @@
-"""Ledger keys, currency classes and audit labels."""
+"""Ledger keys and currency classes."""
 
 from __future__ import annotations
 
@@ -30,8 +30,3 @@ def is_ruble(currency_code: Column) -> Column:
 def currency_class(currency_code: Column) -> Column:
     """'rub' for ruble codes, 'val' for any other code, NULL for a NULL code."""
     return F.when(is_ruble(currency_code), F.lit("rub")).when(~is_ruble(currency_code), F.lit("val"))
-
-
-def audit_label(prefix: str, day: Column) -> Column:
-    """'<prefix><ISO day>'; a NULL day leaves just the prefix."""
-    return F.concat_ws("", F.lit(prefix), F.date_format(day, "yyyy-MM-dd"))

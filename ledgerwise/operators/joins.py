@@ -1,8 +1,8 @@
 """Join helpers.
 
 A side is broadcast only after its size is proven: ``bounded_broadcast`` counts
-at most ``max_rows + 1`` rows (the limit stops the scan early) and broadcasts
-only when the side fits; otherwise the join stays a shuffle join, which adaptive
+its rows, one partial count from each task, and broadcasts only when the side
+fits; otherwise the join stays a shuffle join, which adaptive
 execution may still turn into a broadcast from runtime statistics.
 """
 
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    return df.count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df

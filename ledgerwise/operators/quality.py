@@ -16,7 +16,7 @@ from ledgerwise.functions.ledger import currency_class
 from ledgerwise.functions.money import to_money
 from ledgerwise.operators.joins import bounded_broadcast
 from ledgerwise.operators.report import ledger_versions
-from ledgerwise.operators.temporal import END, START, overlapping, valid_on
+from ledgerwise.operators.temporal import END, START, explode_valid_days, overlapping, valid_on
 from ledgerwise.operators.turnover import posting_legs
 from ledgerwise.schemas import ACTIVE, PASSIVE
 
@@ -50,12 +50,8 @@ def missing_rate_days(rates: DataFrame, start: DateLike, end: DateLike) -> DataF
     (currency, day); the currency calendar is generated per currency.
     """
     coverage = (
-        overlapping(rates, start, end)
-        .select(
-            F.col("currency_rk"),
-            F.explode(date_series(F.greatest(F.col(START), date_lit(start)), F.least(F.col(END), date_lit(end)))).alias("on_date"),
-            F.col("reduced_cource"),
-        )
+        explode_valid_days(rates, start, end)
+        .select("currency_rk", "on_date", "reduced_cource")
         .groupBy("currency_rk", "on_date")
         .agg(F.count("reduced_cource").alias("usable"))
     )

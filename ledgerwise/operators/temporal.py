@@ -8,7 +8,7 @@ versions that can matter for the dates at hand.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.dates import DateLike, date_lit, date_series
@@ -28,16 +28,14 @@ def overlapping(dim: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     return dim.where((F.col(START) <= date_lit(end)) & (F.col(END) >= date_lit(start)))
 
 
-def contains(day: Column, start: Column, end: Column) -> Column:
-    return (start <= day) & (end >= day)
-
-
 def explode_valid_days(dim: DataFrame, start: DateLike, end: DateLike, day_col: str = "on_date") -> DataFrame:
     """One row per version and day of ``[start, end]`` on which it is valid.
 
     Intervals are clipped to the range first, so an open-ended version costs at
-    most the range's length in rows.
+    most the range's length in rows.  A version that ends before it starts is
+    valid on no day.
     """
     lo = F.greatest(F.col(START), date_lit(start))
     hi = F.least(F.col(END), date_lit(end))
-    return overlapping(dim, start, end).withColumn(day_col, F.explode(date_series(lo, hi)))
+    usable = overlapping(dim, start, end).where(F.col(START) <= F.col(END))
+    return usable.withColumn(day_col, F.explode(date_series(lo, hi)))

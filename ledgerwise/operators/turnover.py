@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.dates import DateLike, date_lit
 from ledgerwise.functions.money import convert_to_rub, rate_factor, to_money
-from ledgerwise.operators.joins import bounded_broadcast
+from ledgerwise.operators.joins import bounded_broadcast, fits_broadcast
 from ledgerwise.operators.temporal import END, START, overlapping
 
 CREDIT = "cr"
@@ -167,34 +167,35 @@ def posting_account_lookup(postings: DataFrame, accounts: DataFrame) -> DataFram
     A leg with no valid version (or a NULL account) keeps one row with NULL
     version attributes; overlapping or repeated versions multiply legs.
 
-    Versions are first resolved once per distinct (day, account) pair, a
-    small set, and legs are then joined on the pair.  Keying the leg join by
-    day as well as account spreads a busy account's legs over one key per
-    day instead of sending them all to one task.
+    When the versions fit a broadcast, legs are joined where they are read.
+    Otherwise versions are first resolved once per distinct (day, account)
+    pair, and legs are joined on the pair, which spreads a busy account's legs
+    over one key per day.
     """
     legs = posting_legs(postings)
-    pairs = legs.where(F.col("account_rk").isNotNull()).select(
-        F.col("oper_date").alias("p_date"), F.col("account_rk").alias("p_account_rk")
-    ).distinct()
-    v = bounded_broadcast(
-        accounts.select(
-            F.col("account_rk").alias("v_account_rk"),
-            F.col("currency_rk").alias("v_currency_rk"),
-            F.col("currency_code").alias("v_currency_code"),
-            F.col("char_type").alias("v_char_type"),
-            F.col(START).alias("v_from"),
-            F.col(END).alias("v_to"),
-        )
-    )
-    day = F.col("p_date")
-    resolved = pairs.join(
-        v, (F.col("p_account_rk") == F.col("v_account_rk")) & (F.col("v_from") <= day) & (F.col("v_to") >= day)
-    ).select("p_date", "p_account_rk", "v_currency_rk", "v_currency_code", "v_char_type")
-    joined = legs.join(
-        resolved,
-        (F.col("oper_date") == F.col("p_date")) & (F.col("account_rk") == F.col("p_account_rk")),
-        "left",
+    versions = accounts.select(
+        F.col("account_rk").alias("v_account_rk"),
+        F.col("currency_rk").alias("v_currency_rk"),
+        F.col("currency_code").alias("v_currency_code"),
+        F.col("char_type").alias("v_char_type"),
+        F.col(START).alias("v_from"),
+        F.col(END).alias("v_to"),
     )
+
+    def valid(account: str, day: str):
+        return (F.col(account) == F.col("v_account_rk")) & (F.col("v_from") <= F.col(day)) & (F.col("v_to") >= F.col(day))
+
+    if fits_broadcast(versions):
+        joined = legs.join(F.broadcast(versions), valid("account_rk", "oper_date"), "left")
+    else:
+        pairs = legs.where(F.col("account_rk").isNotNull()).select(
+            F.col("oper_date").alias("p_date"), F.col("account_rk").alias("p_account_rk")
+        ).distinct()
+        joined = legs.join(
+            pairs.join(versions, valid("p_account_rk", "p_date")),
+            (F.col("oper_date") == F.col("p_date")) & (F.col("account_rk") == F.col("p_account_rk")),
+            "left",
+        )
     return joined.select(
         "oper_date",
         "side",

@@ -28,7 +28,7 @@ from ledgerwise.schemas import DM_F101_ROUND_F
 from ledgerwise.sources.audit import with_durations
 from ledgerwise.sources.csv import read_csv_typed
 from ledgerwise.sources.tables import BankTables, read_table
-from ledgerwise.sources.warehouse import BALANCE, BALANCE_QUARANTINE, F101, F101_V2, TURNOVER, Warehouse
+from ledgerwise.sources.warehouse import BALANCE, BALANCE_QUARANTINE, F101, F101_V2, LOG, TURNOVER, Warehouse
 
 REPORT_DATE = dt.date(2018, 2, 1)
 TURNOVER_DAY = dt.date(2018, 1, 31)
@@ -294,6 +294,20 @@ def month_close(spark: SparkSession, source_dir: str, report_date: DateLike = RE
     return jobs.warehouse.read_slice(F101, from_date=start, to_date=end)
 
 
+def month_close_rerun(spark: SparkSession, source_dir: str, report_date: DateLike = REPORT_DATE) -> DataFrame:
+    """The month closed twice in a row into one export folder: all rows of the three
+    marts and the run log, which starts from the earlier history."""
+    jobs = jobs_for(spark, source_dir, "month-close-rerun")
+    jobs.log.seed_from(read_table(spark, source_dir, "load_log"))
+    for _ in range(2):
+        jobs.close_month(report_date, export_dir=f"{jobs.warehouse.root}/export")
+    tables = [jobs.warehouse.read(t).withColumn("source", F.lit(t.name)) for t in (TURNOVER, BALANCE, F101, LOG)]
+    rows = tables[0]
+    for table in tables[1:]:
+        rows = rows.unionByName(table, allowMissingColumns=True)
+    return rows.select("source", *[c for c in rows.columns if c != "source"])
+
+
 def export_form_101(spark: SparkSession, source_dir: str, report_date: DateLike = REPORT_DATE) -> DataFrame:
     """Export the report table to CSV; the file's rows read back with the report schema."""
     jobs = jobs_for(spark, source_dir, "export-form-101")

@@ -20,9 +20,9 @@ from ledgerwise.operators import report as R
 from ledgerwise.operators.temporal import valid_on
 from ledgerwise.operators.turnover import account_turnover
 from ledgerwise.sources.audit import AuditLog, Clock, Step, report_label, utc_now
-from ledgerwise.sources.csv import read_csv_typed, write_csv
+from ledgerwise.sources.csv import read_csv_inferred, read_csv_typed, write_csv_file
 from ledgerwise.sources.tables import BankTables
-from ledgerwise.sources.warehouse import BALANCE, BALANCE_QUARANTINE, DETAIL, F101, F101_V2, TURNOVER, Warehouse
+from ledgerwise.sources.warehouse import BACKFILL_STARTS, BALANCE, BALANCE_QUARANTINE, DETAIL, F101, F101_V2, TURNOVER, TableSpec, Warehouse
 from ledgerwise.schemas import DM_F101_ROUND_F
 
 SEED_DAY = dt.date(2017, 12, 31)
@@ -31,11 +31,13 @@ EXPORT_FILE = "f101.csv"
 
 @dataclass(frozen=True)
 class BankFile:
-    """How the bank delivers one detail table: delimiter, code page, log stage."""
+    """How the bank delivers one detail table: delimiter, code page, log stage, and
+    whether quoted texts may hold line breaks, which keeps Spark from splitting the file."""
 
     sep: str
     encoding: str
     stage_name: str
+    multi_line: bool = False
 
 
 # The bank's delivery formats: opening balances comma-delimited, the currency
@@ -44,10 +46,10 @@ class BankFile:
 BANK_FILES = {
     "ft_posting_f": BankFile(";", "utf-8", "load data"),
     "ft_balance_f": BankFile(",", "utf-8", "first load data"),
-    "md_account_d": BankFile(";", "utf-8", "first load data"),
+    "md_account_d": BankFile(";", "utf-8", "first load data", multi_line=True),
     "md_exchange_rate_d": BankFile(";", "utf-8", "first load data"),
-    "md_ledger_account_s": BankFile(";", "utf-8", "first load data"),
-    "md_currency_d": BankFile(";", "cp1252", "first load data"),
+    "md_ledger_account_s": BankFile(";", "utf-8", "first load data", multi_line=True),
+    "md_currency_d": BankFile(";", "cp1252", "first load data", multi_line=True),
 }
 
 
@@ -70,16 +72,24 @@ class LedgerJobs:
         encoding: str = "utf-8",
         stage_name: str = "load data",
         description: str | None = "",
+        multi_line: bool = False,
     ) -> DataFrame:
         """Replace detail table ``name`` from a headed delimited file and log it.
 
         The file is read with the table's declared schema (dates day first);
         a non-empty value that does not parse fails the load, and nothing is
-        written or logged.  Returns the loaded table as written.
+        written or logged.  A table without a declared schema takes the file's
+        columns, with types that fit their values.  Returns the loaded table as
+        written.
         """
-        spec = DETAIL[name]
+        spec = DETAIL.get(name)
         t_start = self.clock()
-        rows = read_csv_typed(self.warehouse.spark, path, spec.schema, sep=sep, encoding=encoding, day_first=True)
+        spark = self.warehouse.spark
+        if spec is None:
+            rows = read_csv_inferred(spark, path, sep, encoding)
+            spec = TableSpec("ds", name, rows.schema)
+        else:
+            rows = read_csv_typed(spark, path, spec.schema, sep, encoding, day_first=True, multi_line=multi_line)
         self.warehouse.replace(spec, rows)
         self.log.append([Step("ds", name, stage_name, t_start, self.clock(), description)])
         return self.warehouse.read(spec)
@@ -87,7 +97,7 @@ class LedgerJobs:
     def load_bank_file(self, name: str, path: str, description: str | None = "") -> DataFrame:
         """Replace detail table ``name`` from a file in the bank's format for it."""
         f = BANK_FILES[name]
-        return self.load_table(name, path, f.sep, f.encoding, f.stage_name, description)
+        return self.load_table(name, path, f.sep, f.encoding, f.stage_name, description, f.multi_line)
 
     def reload_all(self, paths: dict[str, str]) -> DataFrame:
         """Replace each named detail table from its file; rows loaded per table.
@@ -188,6 +198,7 @@ class LedgerJobs:
         if first > end:
             return
         t_start = self.clock()
+        self._mark_start(start, end, t_start)
         accounts = self.tables.accounts
         turnover = self._turnover_between(start, end)
         seed = self.warehouse.read_slice(BALANCE, on_date=shift_days(start, -1))
@@ -204,6 +215,7 @@ class LedgerJobs:
             prev = self.warehouse.read_slice(BALANCE, on_date=shift_days(first, -1))
             part = B.daily_inputs(accounts, turnover, prev, first, end).checkpoint()
             rows = B.running_balances(part, first, exclude=held)
+            self._withdraw(held, start, shift_days(first, -1))
         self.warehouse.overwrite_slices(
             BALANCE_QUARANTINE,
             held.withColumn("from_date", date_lit(start)).withColumn("to_date", date_lit(end)),
@@ -216,8 +228,25 @@ class LedgerJobs:
         t_end = self.clock()
         self.log.append([Step("dm", BALANCE.name, "load data", t_start, t_end, report_label(d)) for d in days])
 
+    def _mark_start(self, start: dt.date, end: dt.date, started: dt.datetime) -> None:
+        mark = self.warehouse.spark.createDataFrame([(start, end, started)], BACKFILL_STARTS.schema)
+        mark.write.mode("append").parquet(self.warehouse.path(BACKFILL_STARTS))
+
+    def _withdraw(self, held: DataFrame, start: dt.date, end: dt.date) -> None:
+        """Take quarantined accounts out of the balance slices of ``[start, end]``."""
+        mart = self.warehouse.read(BALANCE).where(F.col("on_date").between(date_lit(start), date_lit(end)))
+        ids = held.select("account_rk")
+        days = [{"on_date": r[0]} for r in mart.join(ids, "account_rk", "left_semi").select("on_date").distinct().collect()]
+        if days:
+            touched = mart.where(F.col("on_date").isin([d["on_date"] for d in days]))
+            self.warehouse.overwrite_slices(BALANCE, touched.join(ids, "account_rk", "left_anti").checkpoint(), days)
+
     def completed_balance_days(self, start: DateLike, end: DateLike) -> set[dt.date]:
-        days = self.log.completed_days(BALANCE.name, "load data")
+        """Days of the range that the latest backfill of it has logged as done."""
+        starts = self.warehouse.read(BACKFILL_STARTS)
+        same = (F.col("from_date") == date_lit(start)) & (F.col("to_date") == date_lit(end))
+        latest = starts.where(same).agg(F.max("started")).first()[0]
+        days = self.log.completed_days(BALANCE.name, "load data", since=latest)
         days = days.where((F.col("day") >= date_lit(start)) & (F.col("day") <= date_lit(end)))
         return {r[0] for r in days.collect()}
 
@@ -253,18 +282,6 @@ class LedgerJobs:
             report_date,
         )
 
-    def ledger_measures(self, report_date: DateLike) -> DataFrame:
-        start, end, opening_day = report_period(report_date)
-        pairs = R.ledger_pairs(
-            self.tables.accounts,
-            self.warehouse.read_slice(BALANCE, on_date=opening_day),
-            self.warehouse.read_slice(BALANCE, on_date=end),
-            self._turnover_between(start, end),
-            start,
-            end,
-        )
-        return R.ledger_measures(pairs)
-
     def fill_form_101(self, report_date: DateLike) -> None:
         """Replace the report's (from_date, to_date) slice and log it."""
         start, end, _ = report_period(report_date)
@@ -275,10 +292,10 @@ class LedgerJobs:
         self.log.append([Step("dm", F101.name, "load data", t_start, self.clock(), report_label(as_date(report_date)))])
 
     def export_form_101(self, out_dir: str) -> str:
-        """Write the whole report table, all periods, as one headed CSV file."""
+        """Write the whole report table, all periods, as one headed CSV file in place of the last export."""
         path = f"{out_dir.rstrip('/')}/{EXPORT_FILE}"
         t_start = self.clock()
-        write_csv(self.warehouse.read(F101), path, sep=",", single_file=True)
+        write_csv_file(self.warehouse.read(F101), path)
         self.log.append([Step("dm", F101.name, "export data", t_start, self.clock(), "export data to local csv")])
         return path
 
@@ -309,7 +326,7 @@ class LedgerJobs:
         periods = [report_period(d) for d in report_dates]
         start = min(p[0] for p in periods)
         end = max(p[1] for p in periods)
-        self.fill_turnover_range(start, end)
+        self.fill_turnover_days(start, end)
         self.seed_balances(seed_day)
         self.backfill(start, end)
         for d in report_dates:

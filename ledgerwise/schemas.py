@@ -19,7 +19,6 @@ PASSIVE = "\u041f"
 # ISO numeric codes of the ruble: 643 (current) and 810 (pre-1998).
 RUBLE_CODES = (643, 810)
 
-OPEN_END = "2050-12-31"
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -141,3 +140,12 @@ def select_declared(df, schema: T.StructType):
     from pyspark.sql import functions as F
 
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+# When a balance backfill began; days logged later belong to that run.
+BACKFILL_STARTS = T.StructType(
+    [
+        T.StructField("from_date", T.DateType()),
+        T.StructField("to_date", T.DateType()),
+        T.StructField("started", T.TimestampType()),
+    ]
+)

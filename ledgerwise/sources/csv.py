@@ -14,6 +14,7 @@ letters with a built-in ``translate``; no session flag is needed.
 from __future__ import annotations
 
 import codecs
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from pyspark.sql import types as T
 from ledgerwise.functions.dates import parse_day_first
 
 LATIN1 = "ISO-8859-1"
+# Fields that stand for a missing value in files without a declared schema.
+MISSING_MARKS = ("", "NA", "N/A", "NULL", "NaN")
+
 # Encodings Spark's CSV reader decodes natively.
 _NATIVE = {"utf-8", "utf8", "us-ascii", "ascii", "iso-8859-1", "latin-1", "latin1", "utf-16", "utf-16le", "utf-16be", "utf-32"}
 
@@ -29,15 +33,18 @@ _NATIVE = {"utf-8", "utf8", "us-ascii", "ascii", "iso-8859-1", "latin-1", "latin
 def single_byte_translation(encoding: str) -> tuple[str, str]:
     """(Latin-1 characters, code-page characters) for every byte where the two
     decodings differ; bytes the code page leaves undefined are kept as they are."""
-    src, dst = [], []
+    src, dst, defined = [], [], 0
     for b in range(0x80, 0x100):
         try:
             ch = bytes([b]).decode(encoding)
         except UnicodeDecodeError:
             continue
+        defined += 1
         if ch != chr(b):
             src.append(chr(b))
             dst.append(ch)
+    if defined < 64:
+        raise ValueError(f"{encoding} is neither native to Spark nor a single-byte code page")
     return "".join(src), "".join(dst)
 
 
@@ -74,25 +81,10 @@ def read_csv_text(
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, sep: str = ",", encoding: str = "utf-8", multi_line: bool = False
+    spark: SparkSession, path: str, sep: str = ",", encoding: str = "utf-8", multi_line: bool = True
 ) -> DataFrame:
-    """A headed delimited file with column types guessed from the values.
-
-    For a single-byte code page the text columns are translated after the
-    guess; guessing looks at the raw bytes, which decode to the same digits.
-    """
-    native = _is_native(encoding)
-    options = _csv_options(sep, encoding if native else LATIN1, multi_line)
-    df = spark.read.options(**options).option("inferSchema", "true").csv(path)
-    if native:
-        return df
-    src, dst = single_byte_translation(encoding)
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        name = f.name.translate(str.maketrans(src, dst))
-        cols.append((F.translate(c, src, dst) if isinstance(f.dataType, T.StringType) else c).alias(name))
-    return df.select(cols)
+    """A headed delimited file with column types guessed from the values."""
+    return with_inferred_types(read_csv_text(spark, path, sep, encoding, multi_line))
 
 
 def _strict(text: Column, parsed: Column, name: str, dtype: T.DataType) -> Column:
@@ -196,3 +188,43 @@ def write_csv(
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+def write_csv_file(df: DataFrame, path: str, sep: str = ",", encoding: str = "utf-8", date_format: str = "yyyy-MM-dd") -> None:
+    """Write a small table as one headed file at ``path``, in place of an earlier one.
+
+    The file is written to a folder of its own beside ``path`` and moved there
+    when it is complete, so readers see the old file or the new one.
+    """
+    spark = df.sparkSession
+    staged = f"{path}.{uuid.uuid4().hex}"
+    write_csv(df, staged, sep, encoding, date_format, single_file=True)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(staged)
+    files = hadoop.FileContext.getFileContext(folder.toUri(), spark._jsc.hadoopConfiguration())
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    part = files.util().globStatus(hadoop.Path(f"{staged}/part-*"))[0].getPath()
+    files.rename(part, hadoop.Path(path), overwrite)
+    files.delete(folder, True)
+
+
+def with_inferred_types(text: DataFrame, missing: tuple[str, ...] = MISSING_MARKS) -> DataFrame:
+    """Text columns typed by their values: whole numbers as bigint, other numbers or
+    nothing but missing values as double, anything else as text.  A field that
+    consists of a ``missing`` mark is NULL."""
+    columns = [F.col(f"`{c}`") for c in text.columns]
+    marked = text.select([F.when(~c.isin(*missing), c).alias(n) for c, n in zip(columns, text.columns)])
+    misfits = []
+    for i, c in enumerate(columns):
+        whole = c.rlike(r"^[+-]?[0-9]+$") & c.try_cast("bigint").isNotNull()
+        number = c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+        misfits += [F.count_if(~whole).alias(f"whole{i}"), F.count_if(~number).alias(f"number{i}"), F.count(c).alias(f"n{i}")]
+    found = marked.agg(*misfits).first()
+    typed = []
+    for i, (c, name) in enumerate(zip(columns, text.columns)):
+        if found[f"number{i}"]:
+            typed.append(c)
+        else:
+            typed.append(c.cast("double" if found[f"whole{i}"] or not found[f"n{i}"] else "bigint").alias(name))
+    return marked.select(typed)

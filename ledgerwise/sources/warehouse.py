@@ -32,16 +32,18 @@ class TableSpec:
     name: str
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
 
-TURNOVER = TableSpec("dm", "dm_account_turnover_f", S.DM_ACCOUNT_TURNOVER_F, ("on_date",))
-BALANCE = TableSpec("dm", "dm_account_balance_f", S.DM_ACCOUNT_BALANCE_F, ("on_date",))
+TURNOVER = TableSpec("dm", "dm_account_turnover_f", S.DM_ACCOUNT_TURNOVER_F, ("on_date",), ("account_rk",))
+BALANCE = TableSpec("dm", "dm_account_balance_f", S.DM_ACCOUNT_BALANCE_F, ("on_date",), ("account_rk",))
 BALANCE_QUARANTINE = TableSpec(
     "dm", "dm_account_balance_quarantine", S.DM_ACCOUNT_BALANCE_QUARANTINE, ("from_date", "to_date")
 )
 F101 = TableSpec("dm", "dm_f101_round_f", S.DM_F101_ROUND_F, ("from_date", "to_date"))
 F101_V2 = TableSpec("dm", "dm_f101_round_f_v2", S.DM_F101_ROUND_F)
 LOG = TableSpec("logs", "load", S.LOAD_LOG)
+BACKFILL_STARTS = TableSpec("logs", "backfill_starts", S.BACKFILL_STARTS)
 
 DETAIL = {
     "ft_posting_f": TableSpec("ds", "ft_posting_f", S.FT_POSTING_F, ("oper_date",)),
@@ -99,7 +101,10 @@ class Warehouse:
 
     def replace(self, spec: TableSpec, df: DataFrame) -> None:
         """Replace the table's rows; the schema stays the declared one."""
-        writer = select_declared(df, spec.schema).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        rows = select_declared(df, spec.schema)
+        if spec.partition_by:
+            rows = rows.hint("rebalance", *spec.partition_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(spec))
@@ -113,7 +118,8 @@ class Warehouse:
         """Replace exactly the ``requested`` slices with the rows of ``df``.
 
         Slices present in ``df`` are replaced by a dynamic partition overwrite;
-        requested slices without rows are overwritten with an empty file.
+        requested slices that had rows and have none now are overwritten with an
+        empty file.
         ``present`` lists the slices ``df`` has rows for when the caller knows
         them cheaply; otherwise they are read from ``df``.
         """
@@ -123,6 +129,7 @@ class Warehouse:
         # a heavy slice and merges light ones.
         (
             rows.hint("rebalance", *keys)
+            .sortWithinPartitions(*keys, *spec.sort_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*keys)
@@ -131,9 +138,13 @@ class Warehouse:
         if present is None:
             present = [r.asDict() for r in rows.select(*keys).distinct().collect()]
         have = {tuple(p[k] for k in keys) for p in present}
+        emptied = [s for s in requested if tuple(s[k] for k in keys) not in have]
+        if not emptied:
+            return
+        filled = {tuple(r) for r in self.read(spec).select(*keys).distinct().collect()}
         data_schema = T.StructType([f for f in spec.schema.fields if f.name not in keys])
-        for slice_keys in requested:
-            if tuple(slice_keys[k] for k in keys) in have:
+        for slice_keys in emptied:
+            if tuple(slice_keys[k] for k in keys) not in filled:
                 continue
             target = f"{self.path(spec)}/{_slice_path({k: slice_keys[k] for k in keys})}"
             self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(target)

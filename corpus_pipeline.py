@@ -40,8 +40,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with personal data in their texts replaced by placeholders."""
-    return redact_personal_data(docs)
+    """All documents, with personal data in their texts replaced by placeholders and n_chars to match."""
+    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

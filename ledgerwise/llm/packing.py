@@ -28,6 +28,7 @@ WIDE_GAP = re.compile(r"\s ")
 ID_BYTES = 4
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int"
 SEQUENCES_PER_GROUP = 1 << 32
+OUTPUT_DOCUMENTS = 500
 
 
 class Tokenizer:
@@ -58,7 +59,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int,
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, end = Tokenizer(vocabulary), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in (b[at : at + OUTPUT_DOCUMENTS] for b in batches for at in range(0, len(b), OUTPUT_DOCUMENTS)):
             rows = []
             for doc_id, text, part in zip(batch["doc_id"], batch["text"], batch["part"], strict=True):
                 ids = (tokenizer.encode(text) if text else b"") + end
@@ -66,11 +67,11 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int,
                 for start in range(0, total, length):
                     piece = ids[start * ID_BYTES : (start + length) * ID_BYTES]
                     row = (doc_id, start, len(piece) // ID_BYTES, zlib.crc32(piece), total, part)
-                    rows.append((*row, np.frombuffer(piece, "<i4")) if with_ids else row)
+                    rows.append((*row, piece) if with_ids else row)
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", *["ids"] * with_ids]
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text", "part").mapInPandas(cut, PIECES + ", ids array<int>" * with_ids)
+    return docs.select("doc_id", "text", "part").mapInPandas(cut, PIECES + ", ids binary" * with_ids)
 
 
 def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +106,7 @@ def pack_documents(
 
     Columns: doc_id, start (the document's ids before the piece), length, ids_crc32 (checksum of
     the ids as little-endian 32-bit numbers), doc_tokens, sequence_id and offset (tokens before the
-    piece in its sequence), and the `ids` themselves if asked for. A null text counts as empty and
+    piece in its sequence), and the `ids` themselves, as these bytes, if asked for. A null text counts as empty and
     consists of `end_id` alone. Columns other than doc_id and text are left out.
     """
     groups = max(1, ceil(docs.count() / group_documents))
@@ -118,5 +119,5 @@ def pack_documents(
         return group.drop(columns="part").assign(sequence_id=first + bins, offset=offsets)
 
     result = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-    result += ", ids array<int>" * with_ids + ", sequence_id long, offset long"
+    result += ", ids binary" * with_ids + ", sequence_id long, offset long"
     return pieces.groupBy("part").applyInPandas(pack, result)

@@ -116,8 +116,8 @@ def test_packing_keeps_every_token_once(docs, nothing):
     for doc_id, pieces in packed[packed.doc_id != 6].groupby("doc_id"):
         expected = [*plain.encode(TEXTS[int(doc_id)] or "", add_special_tokens=False).ids, 1]
         pieces = pieces.sort_values("start")
-        assert np.concatenate(list(pieces["ids"])).tolist() == expected
-        assert [zlib.crc32(np.array(i, "<u4").tobytes()) for i in pieces["ids"]] == pieces["ids_crc32"].tolist()
+        assert np.frombuffer(b"".join(pieces["ids"]), "<u4").tolist() == expected
+        assert [zlib.crc32(ids) for ids in pieces["ids"]] == pieces["ids_crc32"].tolist()
     for _, sequence in packed.sort_values("offset").groupby("sequence_id"):
         assert (sequence["offset"] == sequence["length"].cumsum() - sequence["length"]).all()
         assert sequence["length"].sum() <= 256

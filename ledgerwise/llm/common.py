@@ -10,9 +10,19 @@ from pyspark.sql import functions as F
 from ledgerwise.sources.checkpoints import checkpoint_folder
 
 BROADCAST_IDS = 1_000_000
+BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
+DEFAULT_BATCH = "10000"
+TEXTS_PER_BATCH = 500
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of texts.
+
+    Python workers get a batch of rows at a time. Spark's usual batch may hold gigabytes of long
+    texts, so the session is set to smaller ones unless it has a size of its own.
+    """
+    if spark.conf.get(BATCH_SIZE) == DEFAULT_BATCH:
+        spark.conf.set(BATCH_SIZE, TEXTS_PER_BATCH)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -36,7 +46,7 @@ def without_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFra
 class Memo(dict):
     """Results by string, computed when first asked for and forgotten when they fill their space."""
 
-    def __init__(self, compute: Callable, max_chars: int = 20_000_000, entry_chars: int = 60):
+    def __init__(self, compute: Callable, max_chars: int = 12_000_000, entry_chars: int = 60):
         super().__init__()
         self.compute, self.max_chars, self.entry_chars, self.held = compute, max_chars, entry_chars, 0
 

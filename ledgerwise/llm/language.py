@@ -8,6 +8,7 @@ one. A document's language is the one with the highest total over all words of t
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 GRAM_LENGTHS = (4, 3, 2, 1)
 RESULT = "lang_pred string, score double"
+Scores = tuple[float, ...]
 
 
 @dataclass(frozen=True)
@@ -30,16 +32,16 @@ class WordModel:
     """Log frequencies by language: `words` by word, `grams` by character n-gram of each length."""
 
     languages: tuple[str, ...]
-    words: dict[str, np.ndarray]
-    grams: dict[int, dict[str, np.ndarray]]
+    words: dict[str, Scores]
+    grams: dict[int, dict[str, Scores]]
 
 
-def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, Scores]:
     if not counts:
         return {}
     table = np.array(list(counts.values())) + 0.1
-    table = np.log(table / table.sum(axis=0)).astype(np.float32)
-    return dict(zip(counts, table, strict=True))
+    table = np.log(table / table.sum(axis=0))
+    return dict(zip(counts, map(tuple, table.tolist()), strict=True))
 
 
 def _grams(word: str, length: int) -> list[str]:
@@ -82,15 +84,16 @@ def fit_word_model(labelled: DataFrame, max_documents: int = 20_000, max_words:
     return WordModel(languages, _log_frequencies(by_word), {n: _log_frequencies(t) for n, t in by_gram.items()})
 
 
-def word_scores(model: WordModel, word: str) -> np.ndarray:
+def word_scores(model: WordModel, word: str) -> Scores:
     """Log frequency of one lower-case word in each language, by n-grams if the word is unknown."""
     if word in model.words:
         return model.words[word]
     for length in GRAM_LENGTHS:
-        known = [model.grams[length][g] for g in _grams(word, length) if g in model.grams[length]]
+        table = model.grams[length]
+        known = [table[g] for g in _grams(word, length) if g in table]
         if known:
-            return np.mean(known, axis=0)
-    return np.zeros(len(model.languages), np.float32)
+            return tuple(sum(scores) / len(known) for scores in zip(*known, strict=True))
+    return (0.0,) * len(model.languages)
 
 
 def language_column(spark: SparkSession, model: WordModel, text: str | Column = "text") -> Column:
@@ -107,7 +110,7 @@ def language_column(spark: SparkSession, model: WordModel, text: str | Column =
 
         def chunk_scores(chunk: str) -> bytes:
             found = [word_scores(model, w) for w in WORD.findall(chunk)]
-            return np.sum(found, axis=0, dtype=np.float32).tobytes() if found else b""
+            return b"".join(array("f", scores).tobytes() for scores in found)
 
         memo = Memo(chunk_scores, entry_chars=60 + 4 * len(model.languages))
 

@@ -46,7 +46,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The pieces of all documents with their token ids and places in the training sequences."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), with_ids=True)
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), group_documents=1024, with_ids=True)
 
 
 STAGES = [

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.dates import DateLike, date_lit, report_period
 from ledgerwise.functions.ledger import currency_class, ledger_prefix
-from ledgerwise.functions.money import scaled_sum
+from ledgerwise.functions.money import scaled_sum, to_money, zero_if_null
 from ledgerwise.operators.joins import bounded_broadcast
 from ledgerwise.operators.temporal import END, START, overlapping
-from ledgerwise.schemas import DM_F101_ROUND_F, MONEY
+from ledgerwise.schemas import DM_F101_ROUND_F, F101_MEASURES, MONEY
 
 OPENING, TURNOVER, CLOSING = "in", "turn", "out"
 
@@ -219,3 +219,20 @@ def report_dropped_ledgers(measures: DataFrame, chart: DataFrame) -> DataFrame:
 def ledger_spine(report: DataFrame) -> DataFrame:
     """The report's row set with its total opening balance."""
     return report.select("from_date", "to_date", "chapter", "ledger_account", "characteristic", "balance_in_total")
+
+
+def report_changes(submitted: DataFrame, restated: DataFrame) -> DataFrame:
+    """Every figure that differs between two versions of one period's report.
+
+    NULL differs from 0 but not from NULL; ``change`` counts NULL as 0.
+    """
+    row = ["chapter", "ledger_account", "characteristic"]
+
+    def figures(report: DataFrame, version: str) -> DataFrame:
+        measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias(version)) for m in F101_MEASURES])
+        return report.select(*row, F.inline(measures))
+
+    both = figures(submitted, "submitted").unionByName(figures(restated, "restated"), allowMissingColumns=True)
+    both = both.groupBy(*row, "measure").agg(F.max("submitted").alias("submitted"), F.max("restated").alias("restated"))
+    change = to_money(zero_if_null(F.col("restated")) - zero_if_null(F.col("submitted")))
+    return both.where(~F.col("submitted").eqNullSafe(F.col("restated"))).withColumn("change", change)

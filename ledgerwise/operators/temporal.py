@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.dates import DateLike, date_lit, date_series
+from ledgerwise.operators.joins import bounded_broadcast
 
 START = "data_actual_date"
 END = "data_actual_end_date"
@@ -39,3 +40,17 @@ def explode_valid_days(dim: DataFrame, start: DateLike, end: DateLike, day_col:
     hi = F.least(F.col(END), date_lit(end))
     usable = overlapping(dim, start, end).where(F.col(START) <= F.col(END))
     return usable.withColumn(day_col, F.explode(date_series(lo, hi)))
+
+
+def latest_valid(rows: DataFrame, dim: DataFrame, key: str, day: str, *order: str) -> DataFrame:
+    """(key, day, version): for each distinct key and day of ``rows``, the one version that counts.
+
+    Of several versions valid on the day it is the one that started last, then
+    the highest by the columns ``order``, NULL ranking lowest.  ``version`` has
+    the start and these columns.  Keys without a valid version have no row.
+    """
+    versions = dim.select(F.col(key).alias("version_key"), F.col(END).alias("version_end"), F.struct(START, *order).alias("version"))
+    valid = (F.col(f"version.{START}") <= F.col(day)) & (F.col("version_end") >= F.col(day))
+    wanted = rows.select(key, day).distinct()
+    found = wanted.join(bounded_broadcast(versions), (F.col(key) == F.col("version_key")) & valid)
+    return found.groupBy(key, day).agg(F.max("version").alias("version"))

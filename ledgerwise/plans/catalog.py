@@ -23,6 +23,7 @@ from ledgerwise.operators import balance as B
 from ledgerwise.operators import quality as Q
 from ledgerwise.operators import report as R
 from ledgerwise.operators import turnover as T
+from ledgerwise.operators import valuation as V
 from ledgerwise.plans.jobs import SEED_DAY, LedgerJobs
 from ledgerwise.schemas import DM_F101_ROUND_F
 from ledgerwise.sources.audit import with_durations
@@ -97,6 +98,12 @@ def turnover_by_date_desc(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.orderBy(F.col("on_date").desc(), F.col("account_rk").asc_nulls_last())
 
 
+def ledger_correspondence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rubles posted from each debit ledger to each credit ledger, by month."""
+    t = BankTables.read(spark, source_dir)
+    return V.ledger_correspondence(t.postings, t.accounts, t.rates)
+
+
 # data-quality checks ---------------------------------------------------------
 
 
@@ -266,6 +273,12 @@ def balance_backfill(spark: SparkSession, source_dir: str, report_date: DateLike
     return _between(jobs.warehouse.read(BALANCE), start, end)
 
 
+def fx_revaluation(spark: SparkSession, source_dir: str, report_date: DateLike = REPORT_DATE) -> DataFrame:
+    """The month's foreign-currency balances at each day's rate, beside the carried ones."""
+    balances = balance_backfill(spark, source_dir, report_date)
+    return V.fx_revaluation(balances, read_table(spark, source_dir, "md_exchange_rate_d"))
+
+
 def backfill_quarantine(spark: SparkSession, source_dir: str, report_date: DateLike = REPORT_DATE) -> DataFrame:
     """Accounts the month's backfill leaves out because some valid day would get
     two balance rows: the first such day and the largest numbers of distinct

@@ -17,12 +17,24 @@ from pyspark.sql import functions as F
 from ledgerwise.functions.dates import DateLike, as_date, date_lit, days_between, report_period, shift_days
 from ledgerwise.operators import balance as B
 from ledgerwise.operators import report as R
+from ledgerwise.operators.dimension import compare_accounts, updated_accounts
 from ledgerwise.operators.temporal import valid_on
 from ledgerwise.operators.turnover import account_turnover
 from ledgerwise.sources.audit import AuditLog, Clock, Step, report_label, utc_now
 from ledgerwise.sources.csv import read_csv_inferred, read_csv_typed, write_csv_file
 from ledgerwise.sources.tables import BankTables
-from ledgerwise.sources.warehouse import BACKFILL_STARTS, BALANCE, BALANCE_QUARANTINE, DETAIL, F101, F101_V2, TURNOVER, TableSpec, Warehouse
+from ledgerwise.sources.warehouse import (
+    ACCOUNT_QUARANTINE,
+    BACKFILL_STARTS,
+    BALANCE,
+    BALANCE_QUARANTINE,
+    DETAIL,
+    F101,
+    F101_V2,
+    TURNOVER,
+    TableSpec,
+    Warehouse,
+)
 from ledgerwise.schemas import DM_F101_ROUND_F
 
 SEED_DAY = dt.date(2017, 12, 31)
@@ -111,6 +123,23 @@ class LedgerJobs:
             counts.append(("ds", name, loaded.count()))
         return self.warehouse.spark.createDataFrame(counts, "schema_name string, table_name string, rows_loaded bigint")
 
+    def update_accounts(self, extract: DataFrame, day: DateLike) -> DataFrame:
+        """Bring the warehouse's account versions up to date from a full extract as of ``day``.
+
+        Accounts with several open versions or extract rows stay as they are and
+        are listed in the quarantine table.  Applying an extract again changes
+        nothing.  Returns the table as written.
+        """
+        t_start = self.clock()
+        spec = DETAIL["md_account_d"]
+        known = self.warehouse.read(spec)
+        compared = compare_accounts(known, extract).checkpoint()
+        versions = updated_accounts(known, compared, day).checkpoint()
+        self.warehouse.replace(ACCOUNT_QUARANTINE, compared.where("quarantined"))
+        self.warehouse.replace(spec, versions)
+        self.log.append([Step("ds", spec.name, "load data", t_start, self.clock(), report_label(as_date(day)))])
+        return self.warehouse.read(spec)
+
     # turnover ----------------------------------------------------------------
 
     def posting_days(self, start: DateLike | None = None, end: DateLike | None = None) -> list[dt.date]:
@@ -291,6 +320,15 @@ class LedgerJobs:
         self.warehouse.overwrite_slices(F101, rows, [{"from_date": start, "to_date": end}], present)
         self.log.append([Step("dm", F101.name, "load data", t_start, self.clock(), report_label(as_date(report_date)))])
 
+    def restate_form_101(self, report_date: DateLike, late_day: DateLike) -> DataFrame:
+        """After late postings for ``late_day``, bring the month's marts and report up
+        to date; every report figure that changed since the report was filled."""
+        start, end, _ = report_period(report_date)
+        submitted = self.warehouse.read_slice(F101, from_date=start, to_date=end).checkpoint()
+        self.refresh_late_day(late_day, start, end)
+        self.fill_form_101(report_date)
+        return R.report_changes(submitted, self.warehouse.read_slice(F101, from_date=start, to_date=end))
+
     def export_form_101(self, out_dir: str) -> str:
         """Write the whole report table, all periods, as one headed CSV file in place of the last export."""
         path = f"{out_dir.rstrip('/')}/{EXPORT_FILE}"

@@ -99,6 +99,13 @@ DM_ACCOUNT_BALANCE_QUARANTINE = _schema(
     ("to_date", T.DateType()),
 )
 
+# Accounts that an extract could not update because it, or the table, has several open rows for them.
+MD_ACCOUNT_QUARANTINE = _schema(
+    ("account_rk", T.LongType()),
+    ("open_versions", T.LongType()),
+    ("extract_rows", T.LongType()),
+)
+
 F101_MEASURES = [
     f"{measure}_{part}"
     for measure in ("balance_in", "turn_deb", "turn_cre", "balance_out")

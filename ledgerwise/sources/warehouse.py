@@ -40,6 +40,7 @@ BALANCE = TableSpec("dm", "dm_account_balance_f", S.DM_ACCOUNT_BALANCE_F, ("on_d
 BALANCE_QUARANTINE = TableSpec(
     "dm", "dm_account_balance_quarantine", S.DM_ACCOUNT_BALANCE_QUARANTINE, ("from_date", "to_date")
 )
+ACCOUNT_QUARANTINE = TableSpec("ds", "md_account_quarantine", S.MD_ACCOUNT_QUARANTINE)
 F101 = TableSpec("dm", "dm_f101_round_f", S.DM_F101_ROUND_F, ("from_date", "to_date"))
 F101_V2 = TableSpec("dm", "dm_f101_round_f_v2", S.DM_F101_ROUND_F)
 LOG = TableSpec("logs", "load", S.LOAD_LOG)

@@ -5,9 +5,10 @@ one plan.  Every input row is keyed by (account, day) and the whole plan is
 clustered by account once; deduplication, per-day counts, quarantine flags and
 the running balance are all computed inside that one partitioning:
 
-1. account versions clipped to the range and exploded to their valid days,
-   turnover rows of the range and the seed rows (attached to the first day)
-   are stacked, hash-partitioned by account, and identical rows dropped;
+1. account versions clipped to the range, turnover rows of the range and the
+   seed rows (attached to the first day) are stacked, hash-partitioned by
+   account, and identical rows dropped; only then, inside each partition, does a
+   version become one row per valid day;
 2. one aggregate per (account, day) counts versions, turnovers and seeds;
 3. an account with two versions, two turnovers or two seeds on a day it is
    valid is quarantined (left out of every day);
@@ -23,10 +24,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwise.functions.dates import DateLike, date_lit
+from ledgerwise.functions.dates import DateLike, date_lit, date_series
 from ledgerwise.functions.money import signed_balance, times_rate, to_money, type_sign, zero_if_null
 from ledgerwise.operators.joins import bounded_broadcast
-from ledgerwise.operators.temporal import END, START, explode_valid_days, valid_on
+from ledgerwise.operators.temporal import END, START, clipped, valid_on
 
 BALANCE_COLUMNS = ["account_rk", "currency_rk", "balance_out", "on_date", "balance_out_rub"]
 
@@ -127,9 +128,10 @@ def daily_inputs(
         ]
         return [F.lit(kind).alias("kind")] + [cols.get(n, null).alias(n) for n in names]
 
-    versions = explode_valid_days(accounts, start, end).select(
+    versions = clipped(accounts, start, end).select(
         "account_rk",
-        "on_date",
+        "first_day",
+        "last_day",
         *stack(
             "v",
             v_number=F.col("account_number"),
@@ -144,7 +146,8 @@ def daily_inputs(
         (F.col("on_date") >= s_day) & (F.col("on_date") <= date_lit(end)) & F.col("account_rk").isNotNull()
     ).select(
         "account_rk",
-        "on_date",
+        F.col("on_date").alias("first_day"),
+        F.col("on_date").alias("last_day"),
         *stack(
             "t",
             t_deb=F.col("debet_amount"),
@@ -155,15 +158,20 @@ def daily_inputs(
     )
     seeds = seed.select(
         "account_rk",
-        s_day.alias("on_date"),
+        s_day.alias("first_day"),
+        s_day.alias("last_day"),
         *stack("s", s_currency=F.col("currency_rk"), s_bal=F.col("balance_out"), s_bal_rub=F.col("balance_out_rub")),
     )
-    stacked = versions.unionByName(turns).unionByName(seeds).repartition("account_rk").dropDuplicates()
+    # A stated number of partitions keeps adaptive execution from merging them by
+    # their size before the days multiply their rows.
+    partitions = int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stacked = versions.unionByName(turns).unionByName(seeds).repartition(partitions, "account_rk").dropDuplicates()
+    by_day = stacked.withColumn("on_date", F.explode(date_series(F.col("first_day"), F.col("last_day"))))
 
     def n(kind):
         return F.count(F.when(F.col("kind") == kind, F.lit(1)))
 
-    grouped = stacked.groupBy("account_rk", "on_date").agg(
+    grouped = by_day.groupBy("account_rk", "on_date").agg(
         n("v").alias("versions"),
         n("t").alias("turnovers"),
         n("s").alias("seeds"),

@@ -29,17 +29,25 @@ def overlapping(dim: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     return dim.where((F.col(START) <= date_lit(end)) & (F.col(END) >= date_lit(start)))
 
 
+def clipped(dim: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+    """Versions valid in ``[start, end]``, with ``first_day`` and ``last_day`` of their validity in it.
+
+    A version that ends before it starts is valid on no day.
+    """
+    usable = overlapping(dim, start, end).where(F.col(START) <= F.col(END))
+    return usable.withColumn("first_day", F.greatest(F.col(START), date_lit(start))).withColumn(
+        "last_day", F.least(F.col(END), date_lit(end))
+    )
+
+
 def explode_valid_days(dim: DataFrame, start: DateLike, end: DateLike, day_col: str = "on_date") -> DataFrame:
     """One row per version and day of ``[start, end]`` on which it is valid.
 
     Intervals are clipped to the range first, so an open-ended version costs at
-    most the range's length in rows.  A version that ends before it starts is
-    valid on no day.
+    most the range's length in rows.
     """
-    lo = F.greatest(F.col(START), date_lit(start))
-    hi = F.least(F.col(END), date_lit(end))
-    usable = overlapping(dim, start, end).where(F.col(START) <= F.col(END))
-    return usable.withColumn(day_col, F.explode(date_series(lo, hi)))
+    days = F.explode(date_series(F.col("first_day"), F.col("last_day")))
+    return clipped(dim, start, end).withColumn(day_col, days).drop("first_day", "last_day")
 
 
 def latest_valid(rows: DataFrame, dim: DataFrame, key: str, day: str, *order: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Texts are turned into templates: a word with a digit becomes `#number`, a capitalised word inside
 a sentence `#name`, and a unit after a number `#unit`. Windows of template words are hashed and
-joined. Windows that match at the same shift between document and item add up to one passage, and
-its slots must be consistent: a value of the item always stands for the same value in the document.
+joined; where most words of a window are placeholders, the original words must match too. Windows
+that match at the same shift between document and item add up to one passage, and its slots must
+be consistent: a value of the item always stands for the same value in the document.
 Only built-in expressions run.
 """
 
@@ -40,6 +41,8 @@ def template_windows(table: DataFrame, key: str, size: int) -> DataFrame:
 
     `window` is a hash, `at` the place of its first word. `slots` has the original word for each
     placeholder of the window and '' for other words; it is null in a window without placeholders.
+    With more placeholders than words, a template would match any list of numbers or names, so the
+    hash of such a window covers its slots.
     """
     here = f"slice(template, at + 1, {size})"
     slot = "regexp_replace(lower(word), '^[^\\\\p{L}\\\\p{N}]+|[^\\\\p{L}\\\\p{N}]+$', '')"
@@ -51,7 +54,9 @@ def template_windows(table: DataFrame, key: str, size: int) -> DataFrame:
     has_slots = "array_contains(template, '#number') OR array_contains(template, '#name')"
     found = let("template", _template("words"), let("has_slots", has_slots, windows))
     found = let("flat", spaced("coalesce(text, '')"), let("words", words_of("flat"), found))
-    return table.select(key, F.expr(f"inline({found})"))
+    dense = F.expr(f"2 * size(filter(slots, s -> s != '')) > {size}")
+    hashed = F.when(F.col("slots").isNotNull() & dense, F.xxhash64("window", "slots")).otherwise(F.col("window"))
+    return table.select(key, F.expr(f"inline({found})")).select(key, "at", hashed.alias("window"), "slots")
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_words: int = 13) -> DataFrame:
@@ -65,9 +70,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, window: int = 8, leas
     """
     items = checkpointed(template_windows(benchmark, "item_id", window).distinct())
     lengths = items.groupBy("item_id").agg((F.max("at") + window).alias("item_words"))
-    # A window with more placeholders than words would match any list of numbers or names.
-    telling = F.expr(f"slots IS NULL OR 2 * size(filter(slots, s -> s != '')) <= {window}")
-    wanted = items.filter(telling).select("item_id", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"))
+    wanted = items.select("item_id", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"))
     matches = template_windows(docs, "doc_id", window).join(small_enough(wanted, BROADCAST_WINDOWS), "window")
     pairs = F.expr("filter(arrays_zip(item_slots, slots), p -> p.item_slots != '')")
     passages = (

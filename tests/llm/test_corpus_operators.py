@@ -182,6 +182,14 @@ def test_benchmark_items_are_found_with_other_numbers_and_names(spark, docs, not
     assert leaked_passages(docs, benchmark).count() == 0 == leaked_passages(nothing, benchmark).count()
 
 
+def test_benchmark_items_full_of_numbers_are_found_if_copied(spark):
+    item = "Sort 12 7 30 5 18 9 and 22 in rising order then name the third"
+    texts = [f"{sentence(1, 9)}. {item}", item.replace("12 7 30 5 18 9", "11 8 31 6 17 2"), "1 2 3 4 5 6 7 8 9 10 11 12 13 14"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item), (8, "3 1 4 1 5 9 2 6 5 3 5 8 9 7 9")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.n_words) for r in leaked_passages(table, benchmark).collect()] == [(0, 7, 16)]
+
+
 def test_shards_fit_and_are_split_only_where_needed(docs, nothing):
     rows = assign_shards(docs, max_bytes=4000).collect()
     assert len(rows) == docs.count()

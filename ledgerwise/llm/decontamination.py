@@ -3,8 +3,8 @@
 Texts are turned into templates: a word with a digit becomes `#number`, a capitalised word inside
 a sentence `#name`, and a unit after a number `#unit`. Windows of template words are hashed and
 joined; where most words of a window are placeholders, the original words must match too. Windows
-that match at the same shift between document and item add up to one passage, and its slots must
-be consistent: a value of the item always stands for the same value in the document.
+that match at the same shift between document and item add up to one passage. Its windows with
+changed slots must be consistent: a value of the item always stands for the same value in them.
 Only built-in expressions run.
 """
 
@@ -63,26 +63,32 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, window: int = 8, leas
     """One row for each document and benchmark item whose passage it contains.
 
     A passage counts if its matching windows span `least_words` words, or all of a shorter item,
-    and its slots are consistent. Columns: doc_id, item_id, n_words (matched), item_words,
-    changed_slots (whether a number, name or unit differs from the item's). Items of fewer words
-    than a window can't be found. Null texts match nothing; documents without a doc_id are judged
-    together. Other columns of `docs` (doc_id, text) and `benchmark` (item_id, text) are left out.
+    and its changed slots are consistent or as many words in a row are the item's own. Columns:
+    doc_id, item_id, n_words (matched), item_words, changed_slots (whether a number, name or unit
+    differs from the item's). Items of fewer words than a window can't be found. Null texts match
+    nothing; documents without a doc_id are judged together. Other columns of `docs` (doc_id, text)
+    and `benchmark` (item_id, text) are left out.
     """
     items = checkpointed(template_windows(benchmark, "item_id", window).distinct())
     lengths = items.groupBy("item_id").agg((F.max("at") + window).alias("item_words"))
     wanted = items.select("item_id", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"))
     matches = template_windows(docs, "doc_id", window).join(small_enough(wanted, BROADCAST_WINDOWS), "window")
-    pairs = F.expr("filter(arrays_zip(item_slots, slots), p -> p.item_slots != '')")
+    pairs = F.expr("IF(item_slots <=> slots, NULL, filter(arrays_zip(item_slots, slots), p -> p.item_slots != ''))")
+    copied = F.expr("IF(item_slots <=> slots, item_at, NULL)")
+    # Windows in a row that hold the words needed; `copied` is sorted, so its places must rise by one.
+    in_a_row = f"greatest(least({least_words}, item_words) - {window}, 0)"
+    verbatim = f"exists(transform(copied, (at, i) -> coalesce(get(copied, i + {in_a_row}) = at + {in_a_row}, false)), hit -> hit)"
     passages = (
-        matches.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", pairs.alias("pairs"))
+        matches.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", pairs.alias("pairs"), copied.alias("copied"))
         .groupBy("doc_id", "item_id", "shift")
         .agg(
             (F.count_distinct("item_at") + window - 1).alias("n_words"),
             F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
+            F.sort_array(F.collect_set("copied")).alias("copied"),
         )
         .join(small_enough(lengths, BROADCAST_WINDOWS), "item_id")
         .filter(F.col("n_words") >= F.least(F.lit(least_words), "item_words"))
-        .filter("size(pairs) = size(array_distinct(pairs.item_slots))")
+        .filter(f"size(pairs) = size(array_distinct(pairs.item_slots)) OR {verbatim}")
     )
     changed = F.expr("exists(pairs, p -> p.item_slots != p.slots)")
     return passages.groupBy("doc_id", "item_id").agg(

@@ -190,6 +190,14 @@ def test_benchmark_items_full_of_numbers_are_found_if_copied(spark):
     assert [(r.doc_id, r.item_id, r.n_words) for r in leaked_passages(table, benchmark).collect()] == [(0, 7, 16)]
 
 
+def test_long_copies_with_one_inconsistent_name_are_found(spark):
+    item = f"we asked Bella about it {sentence(1, 20)} and then Bella went home with all of them"
+    texts = [item.replace("then Bella", "then Carla"), item.replace("Bella", "Carla")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert {(r.doc_id, r.changed_slots) for r in leaked_passages(table, benchmark).collect()} == {(0, True), (1, True)}
+
+
 def test_shards_fit_and_are_split_only_where_needed(docs, nothing):
     rows = assign_shards(docs, max_bytes=4000).collect()
     assert len(rows) == docs.count()

@@ -27,6 +27,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGITS = re.compile(r"[^0-9]+")
 # A word with a digit or an at sign, which may be an identifier of another format.
 IDENTIFIER = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+# Groups of digits with a blank between them are one number, unless punctuation ends the first.
+DIGIT_GROUP = re.compile(r"[(+]*+[0-9]++(?:[()./-]++[0-9]++)*+\)?([^\w\s@]*+)")
 LEAST_DIGITS = 4
 WORD = re.compile(r"\w+")
 CONTEXT_CHARS = 60
@@ -70,19 +72,35 @@ def _parts(address: str) -> list[str]:
     return [part.lstrip("0") or "0" for part in address.split(".")]
 
 
+def _may_identify(value: str) -> bool:
+    return "@" in value or sum("0" <= c <= "9" for c in value) >= LEAST_DIGITS
+
+
+def _with_brackets(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span with the bracket before or after it that belongs to one inside."""
+    more = text.count("(", start, end) - text.count(")", start, end)
+    return start - (more < 0 and text[start - 1 : start] == "("), end + (more > 0 and text[end : end + 1] == ")")
+
+
 def _mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple]:
-    """Seeds, and words that may be identifiers and touch no seed, each with the two words on either side."""
+    """Seeds, and words or numbers that may be identifiers and touch no seed, with two words before and one after."""
     taken = sorted((start, end) for _, start, end in spans)
-    others, place = [], 0
+    free, place, open_end = [], 0, None
     for m in IDENTIFIER.finditer(text):
         value = m[0].strip(".,;:!?\"'()[]{}<>")
         start = m.start() + m[0].find(value)
         end = start + len(value)
         while place < len(taken) and taken[place][1] <= start:
             place += 1
-        free = place == len(taken) or taken[place][0] >= end
-        if free and value and ("@" in value or sum("0" <= c <= "9" for c in value) >= LEAST_DIGITS):
-            others.append((None, start, end))
+        if place < len(taken) and taken[place][0] < end:
+            continue
+        group = DIGIT_GROUP.fullmatch(m[0])
+        if group and open_end == m.start() - 1 and text[open_end] == " ":
+            free[-1][1] = end
+        else:
+            free.append([start, end])
+        open_end = m.end() if group and not group[1] else None
+    others = [(None, *_with_brackets(text, start, end)) for start, end in free if _may_identify(text[start:end])]
     rows = []
     for kind, start, end in [*spans, *others]:
         left = WORD.findall(text[max(0, start - CONTEXT_CHARS) : start].lower())[-2:]
@@ -116,11 +134,11 @@ def discovered_spans(mentions: DataFrame, rounds: int = 2, least_known: int = 5,
     A pattern is a kind with the two words before a mention, or with the words on both sides. It
     needs `least_known` different known instances that make up `least_score` of all its instances.
     """
-    patterns = F.array(F.concat(F.lit("before "), "left"), F.concat_ws(" ", F.lit("around"), F.element_at(F.split("left", " "), -1), F.lit("_"), "right"))
-    placed = (
-        mentions.select("row_key", F.inline("mentions"))
-        .filter("left LIKE '% %' AND right != ''")
-        .select("row_key", "kind", "start", "end", "value", F.explode(patterns).alias("pattern"))
+    before = F.when(F.col("left").contains(" "), F.concat(F.lit("before "), "left"))
+    around = F.concat_ws(" ", F.lit("around"), F.element_at(F.split("left", " "), -1), F.lit("_"), "right")
+    around = F.when((F.col("left") != "") & (F.col("right") != ""), around)
+    placed = mentions.select("row_key", F.inline("mentions")).select(
+        "row_key", "kind", "start", "end", "value", F.explode(F.array_compact(F.array(before, around))).alias("pattern")
     )
     graph = placed.groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
     usable = graph.groupBy("pattern").agg(F.count("*").alias("n"), F.count("kind").alias("known")).filter(F.col("known") >= least_known)

@@ -107,6 +107,15 @@ def test_contexts_of_known_numbers_give_away_other_ones(spark):
     assert cleaned[8] == "well my phone number is [PHONE] thanks" and cleaned[9] == texts[9]
 
 
+def test_numbers_in_groups_or_at_the_end_are_found_by_context(spark):
+    texts = [f"my phone number is +1 555 010 {1000 + i} {sentence(i, 3)}" for i in range(16)]
+    texts += ["my phone number is 555-0199", "my phone number is (555) 010-4477.", "4477 (12) 10.0.0.1 5678, 1234"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    more = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.more] for r in P.find_personal_data(docs).collect()}
+    assert {i: found for i, found in more.items() if found} == {16: ["555-0199"], 17: ["(555) 010-4477"]}
+    assert [m[3] for m in P._mentions(texts[18], P.known_formats(texts[18]))] == ["10.0.0.1", "4477 (12)", "5678", "1234"]
+
+
 def test_packing_keeps_every_token_once(docs, nothing):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]

@@ -128,11 +128,12 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
-def discovered_spans(mentions: DataFrame, rounds: int = 2, least_known: int = 5, least_score: float = 0.8) -> DataFrame:
+def discovered_spans(mentions: DataFrame, least_known: int = 5, least_score: float = 0.8) -> DataFrame:
     """(row_key, more): spans of identifiers that only their contexts give away.
 
     A pattern is a kind with the two words before a mention, or with the words on both sides. It
     needs `least_known` different known instances that make up `least_score` of all its instances.
+    Identifiers found by a pattern are known from then on, until no pattern finds another.
     """
     before = F.when(F.col("left").contains(" "), F.concat(F.lit("before "), "left"))
     around = F.concat_ws(" ", F.lit("around"), F.element_at(F.split("left", " "), -1), F.lit("_"), "right")
@@ -140,23 +141,23 @@ def discovered_spans(mentions: DataFrame, rounds: int = 2, least_known: int = 5,
     placed = mentions.select("row_key", F.inline("mentions")).select(
         "row_key", "kind", "start", "end", "value", F.explode(F.array_compact(F.array(before, around))).alias("pattern")
     )
-    graph = placed.groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
-    usable = graph.groupBy("pattern").agg(F.count("*").alias("n"), F.count("kind").alias("known")).filter(F.col("known") >= least_known)
-    graph = checkpointed(graph.join(usable.select("pattern"), "pattern"))
-    known = graph.filter("kind IS NOT NULL").select("value", "kind", F.lit(1.0).alias("score")).distinct()
-    for last in [False] * (rounds - 1) + [True]:
-        sizes = graph.groupBy("pattern").agg(F.count("*").alias("n"))
-        scores = (
-            graph.drop("kind").join(known, "value").groupBy("pattern", "kind").agg(F.sum("score").alias("sum"), F.count("*").alias("known"))
-            .join(sizes, "pattern")
+    graph = checkpointed(placed.groupBy("pattern", "value").agg(F.max("kind").alias("kind")))
+    # A pattern with fewer instances than it needs known ones can never be used.
+    sizes = graph.groupBy("pattern").agg(F.count("*").alias("n")).filter(F.col("n") >= least_known)
+    graph = checkpointed(graph.join(sizes, "pattern"))
+    known = checkpointed(graph.filter("kind IS NOT NULL").select("value", "kind", F.lit(1.0).alias("score")).distinct())
+    while True:
+        scores = checkpointed(
+            graph.drop("kind").join(known, "value").groupBy("pattern", "kind", "n").agg(F.sum("score").alias("sum"), F.count("*").alias("known"))
             .filter((F.col("known") >= least_known) & (F.col("sum") >= least_score * F.col("n")))
             .select("pattern", "kind", (F.col("sum") / F.col("n")).alias("score"))
         )
-        if not last:
-            new = graph.filter("kind IS NULL").select("pattern", "value").join(scores, "pattern")
-            new = new.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best")).select("value", "best.kind", "best.score")
-            known = checkpointed(known.unionByName(new.join(known.select("value"), "value", "left_anti")))
-    scores = checkpointed(scores)
+        new = graph.filter("kind IS NULL").select("pattern", "value").join(small_enough(scores, BROADCAST_DOCUMENTS), "pattern")
+        new = new.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best")).select("value", "best.kind", "best.score")
+        new = checkpointed(new.join(known.select("value"), "value", "left_anti"))
+        if new.isEmpty():
+            break
+        known = checkpointed(known.unionByName(new))
     hits = placed.filter("kind IS NULL").drop("kind").join(small_enough(scores, BROADCAST_DOCUMENTS), "pattern")
     hits = hits.groupBy("row_key", "start", "end").agg(F.max(F.struct("score", "kind")).alias("best"))
     return hits.groupBy("row_key").agg(F.collect_set(F.struct("best.kind", "start", "end")).alias("more"))

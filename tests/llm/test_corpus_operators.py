@@ -107,6 +107,16 @@ def test_contexts_of_known_numbers_give_away_other_ones(spark):
     assert cleaned[8] == "well my phone number is [PHONE] thanks" and cleaned[9] == texts[9]
 
 
+def test_found_numbers_make_further_contexts_usable(spark):
+    texts = [f"my phone number is +1 555 010 {1000 + i}" for i in range(100)]
+    texts += [f"{start} 555-01{i}" for i in range(10, 20) for start in ("my phone number is", "ring the line")]
+    texts += [f"text me under +1 555 010 {2000 + i}" for i in range(4)]
+    texts += ["ring the line 555-0130", "text me under 555-0130", "text me under 555-0140"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    more = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.more] for r in P.find_personal_data(docs).collect()}
+    assert all(more[i] == ([] if "+" in t else [t.split()[-1]]) for i, t in enumerate(texts))
+
+
 def test_numbers_in_groups_or_at_the_end_are_found_by_context(spark):
     texts = [f"my phone number is +1 555 010 {1000 + i} {sentence(i, 3)}" for i in range(16)]
     texts += ["my phone number is 555-0199", "my phone number is (555) 010-4477.", "4477 (12) 10.0.0.1 5678, 1234"]

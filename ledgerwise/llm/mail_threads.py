@@ -2,8 +2,9 @@
 
 Lines that start with `>` are quotations, one level for each mark. The text that a message quotes
 at its first level is what the message it answers had said itself, so a hash of the normalised
-passage finds that message. If the first level isn't found, the next one links to the nearest
-ancestor that is. Messages come out without their quotations, each with its place in the thread.
+passage finds that message. Paragraphs and lines are hashed too, for replies that quote only parts.
+If the first level isn't found, the next one links to the nearest ancestor that is. Messages come
+out without their quotations, each with its place in the thread.
 """
 
 from __future__ import annotations
@@ -12,25 +13,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.common import checkpointed
+from ledgerwise.llm.expressions import let
 
 QUOTE_MARKS = r"^(\\s*>)+"
 
 
 def quotation_levels(messages: DataFrame) -> DataFrame:
-    """Messages with `own_text` (unquoted lines) and `passages`: the hash of what they quote at each level."""
+    """Messages with `own_text` (unquoted lines) and `parts`: hashes of what stands at each level.
+
+    A part is the whole text of a level (`whole`), a paragraph or a line; level 0 is the own text.
+    Lines of other levels end a paragraph.
+    """
     lines = rf"""transform(split(coalesce(text, ''), '\n'), line -> struct(
         length(regexp_replace(regexp_extract(line, '{QUOTE_MARKS}', 0), '[^>]', '')) AS level,
         regexp_replace(line, '{QUOTE_MARKS} ?', '') AS said))"""
-    at_level = "array_join(filter(lines, line -> line.level = {level}).said, '\n')"
-    passages = f"""transform(array_sort(array_distinct(filter(lines.level, level -> level > 0))),
-        level -> struct(level, {at_level.format(level="level")} AS said))"""
+    own_text = r"regexp_replace(array_join(filter(lines, line -> line.level = 0).said, '\n'), '^\\s+|\\s+$', '')"
+    pieces = r"concat(array(said), split(said, '\n\\s*\n'), split(said, '\n'))"
+    pieces = rf"array_distinct(transform({pieces}, piece -> lower(trim(regexp_replace(piece, '\\s+', ' ')))))"
+    hashed = f"transform({pieces}, (piece, i) -> struct(level, i = 0 AS whole, xxhash64(piece) AS part, length(piece) AS n_chars))"
+    said = r"array_join(transform(lines, line -> IF(line.level = level, line.said, '')), '\n')"
+    parts = f"flatten(transform(array_distinct(lines.level), level -> {let('said', said, hashed)}))"
     parsed = messages.select("channel", "message_id", F.expr(lines).alias("lines"))
-    parsed = parsed.select("channel", "message_id", F.expr(at_level.format(level=0)).alias("own_text"), F.expr(passages).alias("passages"))
-    return parsed.withColumn("own_text", F.expr(r"regexp_replace(own_text, '^\\s+|\\s+$', '')"))
-
-
-def _passage_hash(text: str):
-    return F.xxhash64(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))))
+    return parsed.select("channel", "message_id", F.expr(own_text).alias("own_text"), F.expr(parts).alias("parts"))
 
 
 def reply_threads(messages: DataFrame) -> DataFrame:
@@ -38,35 +42,47 @@ def reply_threads(messages: DataFrame) -> DataFrame:
 
     `messages` has channel, message_id (a number that rises with the time of sending, unique in its
     channel) and text; other columns are left out. A quotation is looked up in its own channel
-    among earlier messages; where several said the same, the first of them is taken. `thread_id`
+    among earlier messages; where several said the same, the first of them is taken. If no message
+    said just that, the longest paragraph or line that is known decides; one that several messages
+    said, such as a greeting, does so only if nothing else is found. `thread_id`
     is the first message of the thread and `depth` the number of messages answered before, so
     ordering a thread by depth and message_id gives its reply order. A message that quotes nothing
     known, or has no message_id or channel, starts a thread. A null text counts as empty.
     """
     parsed = checkpointed(quotation_levels(messages))
-    first = (
-        parsed.filter("own_text != ''")
-        .groupBy("channel", _passage_hash("own_text").alias("passage"))
-        .agg(F.min("message_id").alias("parent_id"))
+    parts = parsed.select("channel", "message_id", F.inline("parts")).filter("n_chars > 0")
+    said = (
+        parts.filter("level = 0")
+        .groupBy("channel", "part")
+        .agg(F.min("message_id").alias("first"), F.max("message_id").alias("last"), F.min(F.expr("IF(whole, message_id, NULL)")).alias("first_whole"))
     )
-    quoted = parsed.select("channel", "message_id", F.inline("passages")).filter("trim(said) != ''")
+    exact = F.expr("whole AND coalesce(first_whole < message_id, false)")
     parents = (
-        quoted.select("channel", "message_id", "level", _passage_hash("said").alias("passage"))
-        .join(first, ["channel", "passage"])
-        .filter("parent_id < message_id")
+        parts.filter("level > 0")
+        .join(said, ["channel", "part"])
+        .filter("first < message_id")
+        .withColumn("exact", exact)
+        .withColumn("parent_id", F.expr("IF(exact, first_whole, first)"))
         .groupBy("channel", "message_id")
-        .agg(F.min_by("parent_id", "level").alias("parent_id"))
+        .agg(F.expr("min_by(parent_id, struct(NOT exact AND first != last, level, NOT exact, -n_chars, parent_id))").alias("parent_id"))
     )
     # Every message looks past the ancestor it knows to that one's ancestor, so a round doubles the reach.
-    reach = checkpointed(parents.select("channel", "message_id", "parent_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth")))
-    while True:
-        step = reach.select("channel", F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        moved = checkpointed(reach.join(step, ["channel", "top"], "left"))
-        reach = moved.select(
-            "channel", "message_id", "parent_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
+    # Only messages that may not know the first of their thread yet stay `open` and look further.
+    reach = parents.select("channel", "message_id", "parent_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"), F.lit(True).alias("open"))
+    reach = checkpointed(reach)
+    while not reach.filter("open").isEmpty():
+        step = reach.select(
+            "channel", F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), F.col("open").alias("still_open")
+        )
+        moved = reach.filter("open").join(step, ["channel", "top"], "left").select(
+            "channel",
+            "message_id",
+            "parent_id",
+            F.coalesce("next", "top").alias("top"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("still_open", F.lit(False)).alias("open"),
         )
-        if moved.filter("next IS NOT NULL").isEmpty():
-            break
+        reach = checkpointed(reach.filter("NOT open").unionByName(moved))
     return parsed.join(reach, ["channel", "message_id"], "left").select(
         "channel",
         "message_id",

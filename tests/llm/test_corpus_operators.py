@@ -250,3 +250,21 @@ def test_replies_are_linked_by_what_they_quote(spark):
         5: (1, 1, 1, "Old one"),
         6: (None, 6, 0, ""),
     }
+
+
+def test_replies_that_quote_parts_are_linked(spark):
+    texts = {
+        1: "Hello all,\nthe hall is free\non Friday.\n\nWho brings the chairs?",
+        2: "Hello all,\nthe bus leaves at noon.",
+        3: "I do.\n> Who brings the chairs?",
+        4: "Good.\n> Hello all,\n> the bus leaves at noon.\n> [...]",
+        5: "Fine.\n> the hall is free on\n> Friday.\nAnd me?\n> Who brings the chairs?",
+        6: "Late.\n> Hello all,\n> nobody wrote this\n>> I do.",
+        7: "Good.",
+        8: "Why?\n> the bus leaves at noon.",
+        9: "Good.\nBye.",
+        10: "Thanks.\n> Bye.",
+    }
+    mail = spark.createDataFrame([("list", i, t) for i, t in texts.items()], "channel string, message_id long, text string")
+    found = {r.message_id: r.parent_id for r in reply_threads(mail).collect()}
+    assert found == {1: None, 2: None, 3: 1, 4: 2, 5: 1, 6: 3, 7: None, 8: 2, 9: None, 10: 9}

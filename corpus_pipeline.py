@@ -29,9 +29,20 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies."""
-    groups = near_duplicates(docs, shingle_words=3, max_distance=2)
-    return without_ids(docs, groups.filter("doc_id != component_id").select("doc_id"))
+    """One row of each group of near copies: that with the smallest doc_id, or any if none has one.
+
+    Rows are told apart by doc_id and text, so ids may be missing or repeated.
+    """
+    row_key = F.xxhash64("doc_id", "text").alias("row_key")
+    ranked = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row_key)
+    groups = near_duplicates(docs.select(ranked.alias("doc_id"), "text"), shingle_words=3, max_distance=2)
+    groups = checkpointed(groups.select("doc_id.row_key", (F.col("doc_id") == F.col("component_id")).alias("first")))
+    kept = without_ids(docs.withColumn("row_key", row_key), groups.filter("NOT first").select("row_key"), "row_key")
+    repeated = checkpointed(groups.filter("first").groupBy("row_key").count().filter("count > 1").select("row_key"))
+    if not repeated.isEmpty():
+        copies = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+        kept = without_ids(kept, repeated, "row_key").unionByName(copies.select(kept.columns))
+    return kept.select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from corpus_pipeline import one_of_each_group
 from ledgerwise.llm import personal_data as P
 from ledgerwise.llm.decontamination import leaked_passages
 from ledgerwise.llm.language import UNDETERMINED, fit_word_model, identify_languages
@@ -87,6 +88,14 @@ def test_near_duplicates_equal_all_pairs(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    one, two, three = (sentence(i, 60) for i in (1, 2, 3))
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (2, three), (4, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = one_of_each_group(spark, docs, "").collect()
+    assert sorted(kept, key=lambda r: r.doc_id or 0) == [(None, two), (1, one), (2, three)]
+
+
 def test_known_formats_equal_the_plain_patterns(docs, nothing):
     alphabet = ["1", "25", ".", " ", "-", "@", "a", "b.c", "+", "(", "4111111111111111"]
     texts = [t or "" for t in TEXTS] + ["".join(random.Random(i).choices(alphabet, k=25)) for i in range(3000)]

@@ -22,6 +22,7 @@ from ledgerwise.llm.expressions import whole_vector
 
 Product = Callable[[np.ndarray], np.ndarray]
 BLOCK_ROWS = 4096
+VECTORS_PER_TASK = 200_000
 LARGEST_COMPONENT = 1 << 30
 GUARDS = 8  # further eigenpairs that are followed, so that close ones separate sooner
 LARGEST_BASIS = 48
@@ -133,20 +134,23 @@ class Whitening:
     identity_error: float
 
 
+def _total(batches: Iterator[pd.DataFrame], part: Callable[[bytes], np.ndarray]) -> Iterator[pd.DataFrame]:
+    total = None
+    for value in (part(data) for batch in batches for data in batch["data"]):
+        total = value if total is None else total + value
+    if total is not None:
+        yield pd.DataFrame({"data": [total.tobytes()]})
+
+
 def _summed(blocks: DataFrame, part: Callable[[np.ndarray], np.ndarray], dimensions: int) -> np.ndarray:
-    """The sum of `part`, a matrix for each block of vectors, over all blocks."""
+    """The sum of `part`, a matrix for each block of vectors, over all blocks; one task adds up the others' sums."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
-        for block in (b for batch in batches for b in batch["block"]):
-            value = part(np.frombuffer(block, "<i4").reshape(-1, dimensions).astype(np.float64))
-            total = value if total is None else total + value
-        if total is not None:
-            yield pd.DataFrame({"values": [total.ravel()]})
+    def of_block(block: bytes) -> np.ndarray:
+        return part(np.frombuffer(block, "<i4").reshape(-1, dimensions).astype(np.float64))
 
-    parts = blocks.mapInPandas(run, "values array<double>").select(F.posexplode("values").alias("place", "part"))
-    sums = sorted(parts.groupBy("place").agg(F.sum("part").alias("total")).collect())
-    return np.array([row.total for row in sums])
+    parts = blocks.mapInPandas(lambda batches: _total(batches, of_block), "data binary").repartition(1)
+    total = parts.mapInPandas(lambda batches: _total(batches, np.frombuffer), "data binary").first()
+    return np.frombuffer(total.data)
 
 
 def fit_whitening(whole: DataFrame, dimensions: int, components: int = 4) -> Whitening | None:
@@ -160,7 +164,7 @@ def fit_whitening(whole: DataFrame, dimensions: int, components: int = 4) -> Whi
         for batch in batches:
             for at in range(0, len(batch), BLOCK_ROWS):
                 rows = np.stack(batch["vector"][at : at + BLOCK_ROWS].to_numpy()).astype("<i4")
-                yield pd.DataFrame({"block": [rows.tobytes()]})
+                yield pd.DataFrame({"data": [rows.tobytes()]})
 
     distinct = checkpointed(whole.select("vector").distinct())
     sums = sorted(
@@ -170,7 +174,7 @@ def fit_whitening(whole: DataFrame, dimensions: int, components: int = 4) -> Whi
         return None
     count, totals = sums[0].n, tuple(row.total for row in sums)
     mean = np.array(totals) / count
-    blocks = checkpointed(distinct.mapInPandas(blocks_of, "block binary"))
+    blocks = checkpointed(distinct.coalesce(-(-count // VECTORS_PER_TASK)).mapInPandas(blocks_of, "data binary"))
 
     def product(directions: np.ndarray) -> np.ndarray:
         products = _summed(blocks, lambda rows: (rows - mean).T @ ((rows - mean) @ directions), dimensions)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WORDS_IN = "CAST(regexp_count(coalesce(text, ''), '[^\\\\x20\\\\x09-\\\\x0D]+') AS BIGINT)"
-DOCUMENTS_PER_RUN = 100_000
+DOCUMENTS_PER_RUN = 4_000
 SLOTS_PER_RUN = 10_000
 FEISTEL_ROUNDS = 4
 PLACED = "source string, block long, shard int, place long"

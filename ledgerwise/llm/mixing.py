@@ -144,6 +144,7 @@ def mix_sources(
     said = r"array_join(slice(regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+', 0), CAST(start + 1 AS INT), CAST(n_words AS INT)), ' ')"
     pieces = pieces.select(F.col("source").alias("s"), F.col("block").alias("b"), "doc_id", start.alias("start"), (end - start).alias("n_words"), "text")
     pieces = pieces.withColumn("text", F.expr(said))
-    mix = slots.join(pieces, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b"))).drop("s", "b")
+    # Spark takes the slots for as few as the runs they come from, so it must be told not to broadcast them.
+    mix = slots.hint("merge").join(pieces, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b"))).drop("s", "b")
     aims = spark.createDataFrame(list(zip(names, words, targets, strict=True)), "source string, source_size long, target double")
     return mix.select("shard", "place", "source", "block", "doc_id", "start", "n_words", "text"), aims

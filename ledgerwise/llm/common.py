@@ -10,19 +10,18 @@ from pyspark.sql import functions as F
 from ledgerwise.sources.checkpoints import checkpoint_folder
 
 BROADCAST_IDS = 1_000_000
-BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
-DEFAULT_BATCH = "10000"
-TEXTS_PER_BATCH = 500
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+USUAL_LIMIT = "67108864b"
+BATCH_BYTES = 4 << 20
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of texts.
+def limit_batches(spark: SparkSession) -> None:
+    """Let Python workers get a few megabytes of texts at a time, unless the session has a limit of its own."""
+    if spark.conf.get(BATCH_LIMIT) == USUAL_LIMIT:
+        spark.conf.set(BATCH_LIMIT, str(BATCH_BYTES))
+
 
-    Python workers get a batch of rows at a time. Spark's usual batch may hold gigabytes of long
-    texts, so the session is set to smaller ones unless it has a size of its own.
-    """
-    if spark.conf.get(BATCH_SIZE) == DEFAULT_BATCH:
-        spark.conf.set(BATCH_SIZE, TEXTS_PER_BATCH)
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

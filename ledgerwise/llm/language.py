@@ -2,12 +2,12 @@
 
 Each known word carries its log frequency in every language. A word the model has never seen is
 scored by its longest character n-grams that the model knows, going from four characters down to
-one. A document's language is the one with the highest total over all words of the whole text.
+one. A document's language is the one with the highest total over all words of the whole text;
+of languages with equal totals, the first by name.
 """
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -15,13 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.common import Memo
+from ledgerwise.llm.common import Memo, limit_batches
 
 UNDETERMINED = "und"
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 GRAM_LENGTHS = (4, 3, 2, 1)
 RESULT = "lang_pred string, score double"
 Scores = tuple[float, ...]
@@ -49,24 +50,28 @@ def _grams(word: str, length: int) -> list[str]:
     return [edged[i : i + length] for i in range(len(edged) - length + 1)]
 
 
-def fit_word_model(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 60_000) -> WordModel:
-    """Learn from rows (text, lang).
+def fit_word_model(labelled: DataFrame, max_documents: int = 5_000, max_words: int = 15_000) -> WordModel:
+    """Learn from rows (doc_id, text, lang).
 
-    Reads at most about `max_documents` rows, chosen by a hash of the text, and keeps the
-    `max_words` most frequent pairs of word and language, which bounds what reaches the driver.
-    Rows with a null text or lang teach nothing.
+    Of each language, reads at most about `max_documents` rows, chosen by a hash of the row, and
+    keeps the `max_words` most frequent words, which bounds what reaches the driver and leaves rare
+    languages their words. Rows with a null text or lang teach nothing.
     """
-    known = labelled.select("text", "lang").dropna()
-    every = max(1, known.count() // max_documents)
+    known = labelled.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
+    every = {lang: -(-n // max_documents) for lang, n in known.groupBy("lang").count().collect()}
+    if not every:
+        return WordModel((), {}, {n: {} for n in GRAM_LENGTHS})
+    step = F.create_map(*(F.lit(x) for pair in every.items() for x in pair))[F.col("lang")]
     words = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")
     counts = (
-        known.filter(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
+        known.filter(F.pmod(F.xxhash64("doc_id", "text"), step) == 0)
         .select("lang", words)
         .filter("word != ''")
         .groupBy("lang", "word")
         .count()
-        .orderBy(F.desc("count"), "lang", "word")
-        .limit(max_words)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
+        .filter(F.col("place") <= max_words)
+        .select("lang", "word", "count")
         .collect()
     )
     languages = tuple(sorted({row["lang"] for row in counts}))
@@ -102,6 +107,7 @@ def language_column(spark: SparkSession, model: WordModel, text: str | Column =
     `score` is the language's share of the probability. A text that is null or has no letters,
     and any text when the model knows no language, gives `und` and 0.
     """
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf(RESULT)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.common import checkpointed, small_enough
+from ledgerwise.llm.common import checkpointed, limit_batches, small_enough
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -169,6 +169,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     `spans` has the known formats by kind and start, `more` the identifiers found by context.
     A null text has none.
     """
+    limit_batches(docs.sparkSession)
     found = docs.select("doc_id", _row_key(), mentions_column().alias("found"))
     found = checkpointed(found.select("doc_id", "row_key", "found.*"))
     more = checkpointed(discovered_spans(found))
@@ -189,6 +190,7 @@ def redacted(text: str, spans: list[tuple[str, int, int]]) -> str:
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """`docs` with the personal data in `text` replaced by placeholders such as [EMAIL]."""
+    limit_batches(docs.sparkSession)
     found = docs.select(_row_key(), mentions_column().alias("found")).select("row_key", "found.mentions")
     more = checkpointed(discovered_spans(checkpointed(found.filter("size(mentions) > 0"))))
 

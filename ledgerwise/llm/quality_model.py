@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.common import Memo
+from ledgerwise.llm.common import BROADCAST_IDS, Memo, limit_batches, small_enough
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 BITS = 18
@@ -59,17 +59,20 @@ def learn(examples: Iterator[tuple[np.ndarray, np.ndarray, int]], rate: float, l
 
 
 def fit_quality_model(
-    labelled: DataFrame, max_documents: int = 10_000, steps: int = 30_000, rate: float = 0.5, l1: float = 0.01, l2: float = 0.1
+    docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, steps: int = 30_000, rate: float = 0.5, l1: float = 0.01, l2: float = 0.1
 ) -> np.ndarray:
-    """Weights learned from rows (text, label), label 0 or 1.
+    """Weights learned from `docs` (doc_id, text) with `labels` (doc_id, label), label 0 or 1.
 
-    One task learns from at most about `max_documents` rows, chosen by a hash of the text, and goes
-    over them until it has made about `steps` updates. Rows with a null label or text teach
-    nothing. Without examples every score is 0.5.
+    One task learns from at most about `max_documents` documents, drawn from the labels by a hash of
+    doc_id before any text is read, and goes over them until it has made about `steps` updates.
+    Rows with a null doc_id, label or text teach nothing; of rows with the same doc_id one does.
+    Without examples every score is 0.5.
     """
-    known = labelled.select("text", "label").dropna()
+    limit_batches(docs.sparkSession)
+    known = labels.select("doc_id", F.col("label").cast("int").alias("label")).dropna()
     every = max(1, -(-known.count() // max_documents))
-    sample = known.filter(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
+    drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).groupBy("doc_id").agg(F.max("label").alias("label"))
+    sample = docs.select("doc_id", "text").filter("text IS NOT NULL").join(small_enough(drawn, BROADCAST_IDS), "doc_id")
 
     @F.pandas_udf("places array<int>, values array<float>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -85,9 +88,9 @@ def fit_quality_model(
         used = np.flatnonzero(found)
         yield pd.DataFrame({"place": used, "weight": found[used]})
 
-    encoded = sample.select(encode("text").alias("features"), F.col("label").cast("int").alias("label"))
-    encoded = encoded.select("features.places", "features.values", "label", F.xxhash64("features").alias("at"))
-    ordered = encoded.repartition(1).sortWithinPartitions("at", "label").drop("at")
+    encoded = sample.select("doc_id", "label", encode("text").alias("features"))
+    encoded = encoded.select("doc_id", F.struct(F.xxhash64("features").alias("at"), "features.places", "features.values", "label").alias("row"))
+    ordered = encoded.groupBy("doc_id").agg(F.min("row").alias("row")).select("row.*").repartition(1).sortWithinPartitions("at", "label").drop("at")
     learned = ordered.mapInPandas(fit, "place int, weight double").toPandas()
     weights = np.zeros(BIAS + 1)
     weights[learned["place"].to_numpy(np.int64)] = learned["weight"]
@@ -96,6 +99,7 @@ def fit_quality_model(
 
 def quality_column(spark: SparkSession, weights: np.ndarray, text: str | Column = "text") -> Column:
     """The probability of label 1 for each text; a null or empty one is scored by the bias alone."""
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(weights)
 
     @F.pandas_udf("double")

@@ -85,7 +85,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Learned quality of every document; the model learns from four fifths of the labels."""
     docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text"), _held_out(5, 0)
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    weights = fit_quality_model(docs.join(labels.filter(~held_out), "doc_id"))
+    weights = fit_quality_model(docs, labels.filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_column(spark, weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.common import checkpointed
+from ledgerwise.llm.common import checkpointed, limit_batches
 from ledgerwise.llm.components import smallest_reachable
 
 SEED = 42
@@ -85,6 +85,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     `component_id` is the smallest doc_id that links reach. Rows with a null doc_id get the
     component of their fingerprint, which is null if no row of the component has a doc_id.
     """
+    limit_batches(docs.sparkSession)
     prints = checkpointed(docs.select("doc_id", fingerprint_column("text", shingle_words).alias("fingerprint")))
     first = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     pairs = near_pairs(first, max_distance).select("low", "high")

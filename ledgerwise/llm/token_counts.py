@@ -18,8 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from ledgerwise.llm.common import limit_batches
+
 WORD_MARK = "▁"
-REMEMBERED_WORDS = 400_000
+REMEMBERED_CHARS = 12_000_000
+ENTRY_CHARS = 60  # what an entry takes beside its word
 
 
 def piece_scores(model_file: str) -> dict[str, float]:
@@ -68,15 +71,16 @@ def token_count_column(model_file: str, text: str | Column = "text") -> Column:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces, known = piece_scores(model_file), {}
+        pieces, known, held = piece_scores(model_file), {}, 0
         for texts in batches:
             texts = [t or "" for t in texts]
             new = set()
             for text in texts:
                 new.update(text.split())
-            if len(known) > REMEMBERED_WORDS:
-                known = {}
+            if held > REMEMBERED_CHARS:
+                known, held = {}, 0
             new.difference_update(known)
+            held += sum(map(len, new)) + ENTRY_CHARS * len(new)
             marked = count_tokens((WORD_MARK + w for w in new), pieces)
             known.update((w[len(WORD_MARK) :], n) for w, n in marked.items())
             yield pd.Series([sum(map(known.__getitem__, t.split())) for t in texts], dtype="int64")
@@ -86,4 +90,5 @@ def token_count_column(model_file: str, text: str | Column = "text") -> Column:
 
 def document_token_counts(docs: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, n_tokens) for every row of `docs`; other columns are left out."""
+    limit_batches(docs.sparkSession)
     return docs.select("doc_id", token_count_column(model_file).alias("n_tokens"))

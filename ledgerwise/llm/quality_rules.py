@@ -22,7 +22,6 @@ STOP_WORDS = (
 ).split()
 
 
-
 def _measures(text: str) -> str:
     """SQL for a struct of the counts that the rules use."""
     stop_words = ", ".join(f"'{w}', '{w.capitalize()}'" for w in sorted(set(STOP_WORDS)))
@@ -37,18 +36,15 @@ def _measures(text: str) -> str:
 def _repeat_words(words: str) -> str:
     """SQL for the number of words in three-word windows that occur more than once.
 
-    A window's number holds the top bits of its hash above its position, so sorting the numbers
-    puts equal windows side by side; at 500 words 55 bits of the hash are compared.
+    Sorting the windows by hash puts equal ones side by side.
     """
-    span = f"CAST(pow(2, ceil(log2(size({words}) + 1))) AS BIGINT)"
-    numbers = f"""sort_array(transform(slice({words}, 1, greatest(size({words}) - 2, 0)),
-        (w, i) -> (xxhash64(w, {words}[i + 1], {words}[i + 2]) & -span) | i))"""
-    positions = """sort_array(transform(filter(numbers, (n, i) ->
-        (n ^ get(numbers, i + 1)) & -span = 0 OR (n ^ get(numbers, i - 1)) & -span = 0), n -> n & (span - 1)))"""
-    covered = """aggregate(transform(positions, (at, i) -> least(3L, coalesce(get(positions, i + 1) - at, 3L))),
+    windows = f"""sort_array(transform(slice({words}, 1, greatest(size({words}) - 2, 0)),
+        (w, i) -> struct(xxhash64(w, {words}[i + 1], {words}[i + 2]) AS hash, i AS at)))"""
+    positions = """sort_array(transform(filter(windows, (w, i) ->
+        w.hash = get(windows, i + 1).hash OR w.hash = get(windows, i - 1).hash), w -> w.at))"""
+    covered = """aggregate(transform(positions, (at, i) -> least(3, coalesce(get(positions, i + 1) - at, 3))),
         0L, (total, n) -> total + n)"""
-    counted = let("numbers", numbers, let("positions", positions, covered))
-    return let("span", span, counted)
+    return let("windows", windows, let("positions", positions, covered))
 
 
 @dataclass(frozen=True)

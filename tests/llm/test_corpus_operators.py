@@ -28,6 +28,7 @@ from ledgerwise.llm.token_counts import count_tokens
 from tests.llm import brute_force as B
 
 SCHEMA = "doc_id long, text string, fingerprint string, score int, words string, hash string, part string"
+LABELLED = "doc_id long, text string, lang string"
 SYLLABLES = "ra ne to li ku sa me vo di pa".split()
 
 
@@ -139,7 +140,6 @@ def test_packing_keeps_every_token_once(docs, nothing):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
     plain = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    plain.encode_special_tokens = True
     packed = pack_documents(docs, f"{folder}/byte_bpe_50k.tiktoken", length=256, group_documents=5, with_ids=True).toPandas()
     for doc_id, pieces in packed[packed.doc_id != 6].groupby("doc_id"):
         expected = [*plain.encode(TEXTS[int(doc_id)] or "", add_special_tokens=False).ids, 1]
@@ -182,17 +182,19 @@ def test_token_counts_equal_the_best_of_all_segmentations():
 def test_language_of_unseen_words_comes_from_their_letters(spark, docs):
     rows = [(f"the thing was with them {sentence(i, 3)}", "en") for i in range(20)]
     rows += [(f"der Zeitung nicht schön {sentence(i, 3)}", "de") for i in range(20)] + [(None, "en"), ("rien", None)]
-    model = fit_word_model(spark.createDataFrame(rows, "text string, lang string"))
-    tests = spark.createDataFrame([(1, "The things"), (2, "NICHT Zeitungen"), (3, None), (4, "12 ?!")], "doc_id long, text string")
-    assert {r.doc_id: r.lang_pred for r in identify_languages(tests, model).collect()} == {1: "en", 2: "de", 3: UNDETERMINED, 4: UNDETERMINED}
-    untaught = fit_word_model(spark.createDataFrame([], "text string, lang string"))
+    model = fit_word_model(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], LABELLED))
+    texts = ["The things", "NICHT Zeitungen", None, "12 ?!", "½ ² ①"]
+    tests = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(tests, model).collect()} == dict(enumerate(["en", "de", *[UNDETERMINED] * 3]))
+    untaught = fit_word_model(spark.createDataFrame([], LABELLED))
     assert {r.lang_pred for r in identify_languages(docs, untaught).collect()} == {UNDETERMINED}
 
 
 def test_quality_model_tells_held_out_texts_apart(spark, docs):
     rows = [(i, sentence(i, 40), 1) for i in range(60)] + [(100 + i, sentence(i, 40).replace(" ", "### "), 0) for i in range(60)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    weights = fit_quality_model(table.filter("doc_id % 5 != 0"), steps=500)
+    labels = table.select("doc_id", "label").filter("doc_id % 5 != 0")
+    weights = fit_quality_model(table, labels, steps=500)
     scored = table.filter("doc_id % 5 = 0").select("label", quality_column(spark, weights).alias("score")).collect()
     assert all((r.score > 0.5) == bool(r.label) for r in scored)
     assert all(0 <= r.score <= 1 for r in docs.select(quality_column(spark, weights).alias("score")).collect())
@@ -204,7 +206,7 @@ def test_benchmark_items_are_found_with_other_numbers_and_names(spark, docs, not
     mixed = item.replace("40 km", "75 km")
     texts = [f"{sentence(1, 30)} {item} {sentence(2, 9)}", f"so {changed}", f"so {mixed}", sentence(5, 200), None]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    benchmark = spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id long, text string")
+    benchmark = spark.createDataFrame([(7, item), (8, "very short"), (9, None)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.changed_slots for r in leaked_passages(table, benchmark).collect()}
     assert found == {(0, 7): False, (1, 7): True}
     assert leaked_passages(docs, benchmark).count() == 0 == leaked_passages(nothing, benchmark).count()
@@ -277,3 +279,84 @@ def test_replies_that_quote_parts_are_linked(spark):
     mail = spark.createDataFrame([("list", i, t) for i, t in texts.items()], "channel string, message_id long, text string")
     found = {r.message_id: r.parent_id for r in reply_threads(mail).collect()}
     assert found == {1: None, 2: None, 3: 1, 4: 2, 5: 1, 6: 3, 7: None, 8: 2, 9: None, 10: 9}
+
+
+def test_equal_answers_are_told_apart_by_what_they_answer(spark):
+    texts = {
+        1: "Is the hall free?",
+        2: "Yes.\n\nOn Mon, 1 Jan, Ann wrote:\n> Is the hall free?",
+        3: "Is the bus full?",
+        4: "Yes.\n\nOn Tue, 2 Jan, Ben wrote:\n\n> Is the bus full?",
+        5: "Thanks!\n\nOn Tue, 2 Jan, Eve wrote:\n> Yes.\n>\n> On Tue, 2 Jan, Ben wrote:\n>> Is the bus full?",
+        6: "Good.\n> Yes.\n>> Is the hall free?",
+        7: "Which one?\n> Yes.",
+        8: "Ann wrote:\nno quotation here",
+    }
+    mail = spark.createDataFrame([("list", i, t) for i, t in texts.items()], "channel string, message_id long, text string")
+    found = {r.message_id: (r.parent_id, r.text) for r in reply_threads(mail).collect()}
+    assert {i: f[0] for i, f in found.items()} == {1: None, 2: 1, 3: None, 4: 3, 5: 4, 6: 2, 7: 4, 8: None}
+    assert [found[i][1] for i in (2, 4, 5, 8)] == ["Yes.", "Yes.", "Thanks!", texts[8]]
+
+
+def test_threads_equal_the_plain_version(spark):
+    pick = random.Random(4)
+    own, parent, quoted = ["start"], [None], [""]
+    for i in range(1, 400):
+        parent.append(pick.choice([None, *range(max(0, i - 30), i)]))
+        own.append(pick.choice(["yes", "no", "why", f"point {i}", f"note {i} {sentence(i, 3)}"]))
+        quoted.append("" if parent[i] is None else own[parent[i]])
+    mail, expected = [], {}
+    for i, answered in enumerate(parent):
+        lines = [own[i]] + ([] if answered is None else [f"> {own[answered]}"])
+        lines += [f">> {quoted[answered]}"] if answered is not None and quoted[answered] else []
+        same = [j for j in range(i) if answered is not None and (own[j], quoted[j]) == (own[answered], quoted[answered])]
+        expected[i], text = max(same, default=None), "\n".join(lines)
+        mail += [("a", i, text), ("b", i * 10_000, text)]  # the second channel needs several runs of ids
+    mail += [mail[-1], (None, 1, "> yes"), ("a", None, "> yes")]
+    found = reply_threads(spark.createDataFrame(mail, "channel string, message_id long, text string")).collect()
+    assert len(found) == len(mail) and all(r.parent_id is None for r in found if r.channel is None or r.message_id is None)
+    assert {r.message_id: r.parent_id for r in found if r.channel == "a" and r.message_id is not None} == expected
+    assert {r.message_id // 10_000: r.parent_id and r.parent_id // 10_000 for r in found if r.channel == "b"} == expected
+    assert reply_threads(spark.createDataFrame([], "channel string, message_id long, text string")).count() == 0
+
+
+def test_a_rare_language_keeps_its_words(spark):
+    rows = [(i, sentence(i, 30), "en") for i in range(300)] + [(900 + i, "quixo zarvu plimk", "xx") for i in range(2)]
+    model = fit_word_model(spark.createDataFrame(rows, LABELLED), max_documents=20, max_words=50)
+    tests = spark.createDataFrame([(1, "zarvu quixo"), (2, sentence(7, 9))], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(tests, model).collect()} == {1: "xx", 2: "en"}
+
+
+def test_copies_of_benchmark_items_in_any_letter_case_are_found(spark):
+    item = "In the town of Arden the baker Bella sold 40 loaves to Carla before noon on Monday"
+    texts = [item.lower(), item.upper(), item.title(), f"{sentence(3, 20)} {item}", sentence(4, 40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert sorted(r.doc_id for r in leaked_passages(docs, benchmark).collect()) == [0, 1, 2, 3]
+
+
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    texts = ["so who first drew a map of Arden ? nobody", "who first drew a map of Berne ?", "name 3 primes", "so NAME 3 MORE PRIMES now", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "Who first drew a map of Arden"), (8, "Name 3 more primes"), (9, "primes")], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in leaked_passages(docs, benchmark).collect()) == [(0, 7), (3, 8)]
+
+
+def test_documents_with_a_shared_or_no_id_are_judged_apart(spark):
+    item = sentence(11, 20)
+    docs = spark.createDataFrame([(1, item), (1, sentence(12, 20)), (None, item), (None, f"so {item}"), (2, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [r.doc_id for r in leaked_passages(docs, benchmark).orderBy("doc_id").collect()] == [None, None, 1]
+
+
+def test_repeats_in_long_texts_are_counted_exactly(spark):
+    text = " ".join(f"w{i % 70_000}" for i in range(100_000))
+    row = quality_verdicts(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.n_repeat_words == B.rule_counts(text)["n_repeat_words"] == 60_000
+
+
+def test_one_label_for_each_id_teaches(spark):
+    docs = spark.createDataFrame([(1, "good text")] * 50 + [(2, "bad !!"), (None, "x"), (3, None)], "doc_id long, text string")
+    labels = [(1, 1), (1, None), (2, 0), (None, 1), (3, 1)]
+    assert len(fit_quality_model(docs, spark.createDataFrame(labels, "doc_id long, label int"), steps=50))
+    assert not fit_quality_model(docs, spark.createDataFrame([], "doc_id long, label int")).any()

@@ -6,7 +6,7 @@ last returns the packed sequences. `folder` holds the other tables, such as `ben
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.common import checkpointed, read_table, without_ids
@@ -20,6 +20,16 @@ from ledgerwise.llm.simhash import near_duplicates
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+def row_key() -> Column:
+    """A number that tells documents apart by doc_id and text."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """(row, row_key): whole documents, whatever their columns are called, with their keys."""
+    return docs.select(F.struct(*docs.columns).alias("row"), row_key())
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the model knows; texts without letters or of unclear language go."""
     found = language_column(spark, language_model(docs))
@@ -33,21 +43,22 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     Rows are told apart by doc_id and text, so ids may be missing or repeated.
     """
-    row_key = F.xxhash64("doc_id", "text").alias("row_key")
-    ranked = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row_key)
+    ranked = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row_key())
     groups = near_duplicates(docs.select(ranked.alias("doc_id"), "text"), shingle_words=3, max_distance=2)
     groups = checkpointed(groups.select("doc_id.row_key", (F.col("doc_id") == F.col("component_id")).alias("first")))
-    kept = without_ids(docs.withColumn("row_key", row_key), groups.filter("NOT first").select("row_key"), "row_key")
+    kept = without_ids(keyed_rows(docs), groups.filter("NOT first").select("row_key"), "row_key")
     repeated = checkpointed(groups.filter("first").groupBy("row_key").count().filter("count > 1").select("row_key"))
     if not repeated.isEmpty():
         copies = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
         kept = without_ids(kept, repeated, "row_key").unionByName(copies.select(kept.columns))
-    return kept.select(docs.columns)
+    return kept.select("row.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no benchmark passage."""
-    return without_ids(docs, leaked_passages(docs, read_table(spark, folder, "benchmark")).select("doc_id"))
+    """Documents that contain no benchmark passage, each judged by its own text, whatever its doc_id."""
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    leaked = leaked_passages(keyed, read_table(spark, folder, "benchmark")).select("doc_id")
+    return without_ids(keyed_rows(docs), leaked, "row_key").select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -56,10 +56,10 @@ def ledger_pairs(
     start: DateLike,
     end: DateLike,
 ) -> DataFrame:
-    """Every fact row of the period paired with each open version of its account.
+    """Every balance row and period turnover paired with each open version of its account.
 
     ``opening`` and ``closing`` are balance rows of the opening and closing day;
-    ``turnover`` is cut to ``[start, end]`` here.  A part given as None is left
+    ``turnover`` is cut to ``[start, end]`` and summed per account here.  A part given as None is left
     out, for measures that need only some of the facts.  Columns:
     ledger_account, currency_class, kind, a (balance or debit in rubles),
     b (credit in rubles).
@@ -70,12 +70,10 @@ def ledger_pairs(
         parts.append(opening.select("account_rk", F.lit(OPENING).alias("kind"), F.col("balance_out_rub").alias("a"), no_credit))
     if turnover is not None:
         parts.append(
-            turnover.where((F.col("on_date") >= date_lit(start)) & (F.col("on_date") <= date_lit(end))).select(
-                "account_rk",
-                F.lit(TURNOVER).alias("kind"),
-                F.col("debet_amount_rub").alias("a"),
-                F.col("credit_amount_rub").alias("b"),
-            )
+            turnover.where((F.col("on_date") >= date_lit(start)) & (F.col("on_date") <= date_lit(end)))
+            .groupBy("account_rk")
+            .agg(to_money(F.sum("debet_amount_rub")).alias("a"), to_money(F.sum("credit_amount_rub")).alias("b"))
+            .select("account_rk", F.lit(TURNOVER).alias("kind"), "a", "b")
         )
     if closing is not None:
         parts.append(closing.select("account_rk", F.lit(CLOSING).alias("kind"), F.col("balance_out_rub").alias("a"), no_credit))

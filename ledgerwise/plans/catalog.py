@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.dates import DateLike, as_date, date_lit, report_period
 from ledgerwise.operators import balance as B
+from ledgerwise.operators import intervals as I
+from ledgerwise.operators import lots
 from ledgerwise.operators import quality as Q
 from ledgerwise.operators import report as R
 from ledgerwise.operators import turnover as T
@@ -279,6 +281,22 @@ def fx_revaluation(spark: SparkSession, source_dir: str, report_date: DateLike =
     return V.fx_revaluation(balances, read_table(spark, source_dir, "md_exchange_rate_d"))
 
 
+def balance_intervals(spark: SparkSession, source_dir: str, report_dates: tuple[DateLike, ...] = QUARTER_REPORTS) -> DataFrame:
+    """A quarter of daily balances as ranges, one row for each change."""
+    start, end = report_period(report_dates[0])[0], report_period(report_dates[-1])[1]
+    jobs = jobs_for(spark, source_dir, "balance-intervals")
+    jobs.fill_turnover_days(start, end)
+    jobs.seed_balances()
+    return jobs.balance_intervals(start, end)
+
+
+def fx_lot_results(spark: SparkSession, source_dir: str, report_dates: tuple[DateLike, ...] = QUARTER_REPORTS) -> DataFrame:
+    """Exchange gain or loss of the quarter's outgoing foreign currency, oldest inflow first."""
+    t = BankTables.read(spark, source_dir)
+    start, end = report_period(report_dates[0])[0], report_period(report_dates[-1])[1]
+    return lots.fx_lot_results(t.postings, t.balances, t.accounts, t.rates, start, end)
+
+
 def backfill_quarantine(spark: SparkSession, source_dir: str, report_date: DateLike = REPORT_DATE) -> DataFrame:
     """Accounts the month's backfill leaves out because some valid day would get
     two balance rows: the first such day and the largest numbers of distinct

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.dates import DateLike, as_date, date_lit, days_between, report_period, shift_days
 from ledgerwise.operators import balance as B
+from ledgerwise.operators import intervals as I
 from ledgerwise.operators import report as R
 from ledgerwise.operators.dimension import compare_accounts, updated_accounts
 from ledgerwise.operators.temporal import valid_on
@@ -39,6 +40,7 @@ from ledgerwise.schemas import DM_F101_ROUND_F
 
 SEED_DAY = dt.date(2017, 12, 31)
 EXPORT_FILE = "f101.csv"
+DAYS_PER_WRITE = 16
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ class BankFile:
 BANK_FILES = {
     "ft_posting_f": BankFile(";", "utf-8", "load data"),
     "ft_balance_f": BankFile(",", "utf-8", "first load data"),
-    "md_account_d": BankFile(";", "utf-8", "first load data", multi_line=True),
+    "md_account_d": BankFile(";", "utf-8", "first load data"),
     "md_exchange_rate_d": BankFile(";", "utf-8", "first load data"),
     "md_ledger_account_s": BankFile(";", "utf-8", "first load data", multi_line=True),
     "md_currency_d": BankFile(";", "cp1252", "first load data", multi_line=True),
@@ -98,7 +100,7 @@ class LedgerJobs:
         t_start = self.clock()
         spark = self.warehouse.spark
         if spec is None:
-            rows = read_csv_inferred(spark, path, sep, encoding)
+            rows = read_csv_inferred(spark, path, sep, encoding, multi_line=multi_line)
             spec = TableSpec("ds", name, rows.schema)
         else:
             rows = read_csv_typed(spark, path, spec.schema, sep, encoding, day_first=True, multi_line=multi_line)
@@ -220,30 +222,25 @@ class LedgerJobs:
         read from the turnover mart.  Accounts that would get two rows on one
         day are quarantined over the whole range and written to the quarantine
         table.  With ``resume_from``, only days from that one on are recomputed,
-        rolling forward from the mart's slice of the day before it.
+        rolling forward from the mart's slice of the day before it.  Days are written
+        and logged some weeks at a time, so an interrupted run can be resumed part-way.
         """
         start, end = as_date(start), as_date(end)
         first = as_date(resume_from) if resume_from is not None else start
         if first > end:
             return
-        t_start = self.clock()
-        self._mark_start(start, end, t_start)
+        self._mark_start(start, end, first)
         accounts = self.tables.accounts
         turnover = self._turnover_between(start, end)
         seed = self.warehouse.read_slice(BALANCE, on_date=shift_days(start, -1))
-        daily = B.daily_inputs(accounts, turnover, seed, start, end)
-        if first == start:
-            # One shuffle by account for the inputs, the flags and the running
-            # sums; the checkpoint then serves both the mart and the quarantine.
-            flagged = B.flag_and_roll(daily, start).checkpoint()
-            held = B.quarantine_of(flagged)
-            rows = B.kept_balances(flagged)
-        else:
-            daily = daily.checkpoint()
-            held = B.quarantine(daily)
-            prev = self.warehouse.read_slice(BALANCE, on_date=shift_days(first, -1))
-            part = B.daily_inputs(accounts, turnover, prev, first, end).checkpoint()
-            rows = B.running_balances(part, first, exclude=held)
+        # Only days on which a balance can change are worked out and stored; the others are listed when they are written.
+        changes = I.changes(accounts, turnover, seed, start, end).checkpoint()
+        ambiguous = changes.where("ambiguous").select("account_rk").distinct()
+        dubious = [t.join(ambiguous, "account_rk", "left_semi") for t in (accounts, turnover, seed)]
+        held = B.quarantine(B.daily_inputs(*dubious, start, end)).checkpoint()
+        if first > start:
+            previous = self.warehouse.read_slice(BALANCE, on_date=shift_days(first, -1))
+            changes = I.changes(accounts, turnover, previous, first, end).join(held.select("account_rk"), "account_rk", "left_anti").checkpoint()
             self._withdraw(held, start, shift_days(first, -1))
         self.warehouse.overwrite_slices(
             BALANCE_QUARANTINE,
@@ -251,14 +248,23 @@ class LedgerJobs:
             [{"from_date": start, "to_date": end}],
             None,
         )
+        ranges = changes.where("NOT ambiguous")
+        present = {r[0] for r in I.daily_balances(ranges, first, end).select("on_date").distinct().collect()}
         days = days_between(first, end)
-        present = [{"on_date": r[0]} for r in rows.select("on_date").distinct().collect()]
-        self.warehouse.overwrite_slices(BALANCE, rows, [{"on_date": d} for d in days], present)
-        t_end = self.clock()
-        self.log.append([Step("dm", BALANCE.name, "load data", t_start, t_end, report_label(d)) for d in days])
-
-    def _mark_start(self, start: dt.date, end: dt.date, started: dt.datetime) -> None:
-        mark = self.warehouse.spark.createDataFrame([(start, end, started)], BACKFILL_STARTS.schema)
+        for part in (days[at : at + DAYS_PER_WRITE] for at in range(0, len(days), DAYS_PER_WRITE)):
+            t_start = self.clock()
+            rows = I.daily_balances(ranges, part[0], part[-1])
+            self.warehouse.overwrite_slices(BALANCE, rows, [{"on_date": d} for d in part], [{"on_date": d} for d in part if d in present])
+            t_end = self.clock()
+            self.log.append([Step("dm", BALANCE.name, "load data", t_start, t_end, report_label(d)) for d in part])
+
+    def balance_intervals(self, start: DateLike, end: DateLike) -> DataFrame:
+        """Balances of ``[start, end]`` as ranges, from the marts' turnover and the seed of the day before."""
+        seed = self.warehouse.read_slice(BALANCE, on_date=shift_days(as_date(start), -1))
+        return I.balance_intervals(self.tables.accounts, self._turnover_between(as_date(start), as_date(end)), seed, start, end)
+
+    def _mark_start(self, start: dt.date, end: dt.date, first: dt.date) -> None:
+        mark = self.warehouse.spark.createDataFrame([(start, end, self.clock(), first)], BACKFILL_STARTS.schema)
         mark.write.mode("append").parquet(self.warehouse.path(BACKFILL_STARTS))
 
     def _withdraw(self, held: DataFrame, start: dt.date, end: dt.date) -> None:
@@ -271,13 +277,13 @@ class LedgerJobs:
             self.warehouse.overwrite_slices(BALANCE, touched.join(ids, "account_rk", "left_anti").checkpoint(), days)
 
     def completed_balance_days(self, start: DateLike, end: DateLike) -> set[dt.date]:
-        """Days of the range that the latest backfill of it has logged as done."""
+        """Days of the range logged as done since the last backfill that had to fill them began."""
         starts = self.warehouse.read(BACKFILL_STARTS)
         same = (F.col("from_date") == date_lit(start)) & (F.col("to_date") == date_lit(end))
-        latest = starts.where(same).agg(F.max("started")).first()[0]
-        days = self.log.completed_days(BALANCE.name, "load data", since=latest)
-        days = days.where((F.col("day") >= date_lit(start)) & (F.col("day") <= date_lit(end)))
-        return {r[0] for r in days.collect()}
+        begun = starts.where(same).groupBy(F.coalesce("first_day", "from_date").alias("first")).agg(F.max("started").alias("started")).collect()
+        days = self.log.completed_days(BALANCE.name, "load data")
+        days = days.where((F.col("day") >= date_lit(start)) & (F.col("day") <= date_lit(end))).collect()
+        return {d.day for d in days if all(d.started >= run.started for run in begun if run.first <= d.day)}
 
     def resume_backfill(self, start: DateLike, end: DateLike) -> dt.date | None:
         """Finish an interrupted backfill from the first day not logged as done.

@@ -148,11 +148,12 @@ def select_declared(df, schema: T.StructType):
 
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-# When a balance backfill began; days logged later belong to that run.
+# When a balance backfill began and its first day; later log rows of the days from there on belong to that run.
 BACKFILL_STARTS = T.StructType(
     [
         T.StructField("from_date", T.DateType()),
         T.StructField("to_date", T.DateType()),
         T.StructField("started", T.TimestampType()),
+        T.StructField("first_day", T.DateType()),
     ]
 )

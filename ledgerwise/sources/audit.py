@@ -77,14 +77,11 @@ class AuditLog:
     def scan(self) -> DataFrame:
         return with_durations(self.read())
 
-    def completed_days(self, table_name: str, stage_name: str, since: dt.datetime | None = None) -> DataFrame:
-        """Report days logged as done for a table and stage (one column ``day``),
-        by steps that started at ``since`` or later if it is given."""
+    def completed_days(self, table_name: str, stage_name: str) -> DataFrame:
+        """Report days logged as done for a table and stage, with the start of the latest such step."""
         log = self.read().where((F.col("table_name") == table_name) & (F.col("stage_name") == stage_name))
-        if since is not None:
-            log = log.where(F.col("start_stage") >= F.lit(since))
         day = F.try_to_date(F.regexp_extract(F.col("description"), r"(\d{4}-\d{2}-\d{2})$", 1), "yyyy-MM-dd")
-        return log.select(day.alias("day")).where(F.col("day").isNotNull()).distinct()
+        return log.groupBy(day.alias("day")).agg(F.max("start_stage").alias("started")).where(F.col("day").isNotNull())
 
 
 class _Timed:

@@ -6,6 +6,10 @@ refill rewrites only its own slices (dynamic partition overwrite) and readers
 prune to the slices they need.  Tables are always read with the declared
 schema: an emptied table or slice still reads, with the right columns.
 
+A table that is replaced as a whole is written beside the old one, in its
+second folder, and counts as soon as it is complete; a write that fails leaves
+the old table as it was.  Replacing again reuses the older folder.
+
 Deleting a slice is a write too: a requested slice that comes out empty is
 overwritten with an empty file, so reruns never leave stale rows behind.
 """
@@ -76,8 +80,21 @@ class Warehouse:
         """A new, empty warehouse inside the session's shared checkpoint folder."""
         return cls(spark, f"{checkpoint_folder(spark).rstrip('/')}/ledgerwise-{label}-{uuid.uuid4().hex}")
 
+    def _folders(self, spec: TableSpec) -> list[str]:
+        """The table's two folders, the one that counts first: its last write was completed last."""
+        folder = f"{self.root}/{spec.schema_name}/{spec.name}"
+        return sorted([folder, f"{folder}.beside"], key=self._completed, reverse=True)
+
+    def _completed(self, folder: str) -> int:
+        """When the last complete write to a folder ended, in milliseconds; 0 without one."""
+        jvm = self.spark.sparkContext._jvm
+        mark = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+        files = mark.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return files.getFileStatus(mark).getModificationTime() if files.exists(mark) else 0
+
     def path(self, spec: TableSpec) -> str:
-        return f"{self.root}/{spec.schema_name}/{spec.name}"
+        """The folder that holds the table's rows now."""
+        return self._folders(spec)[0]
 
     # reading -----------------------------------------------------------------
 
@@ -101,14 +118,18 @@ class Warehouse:
     # writing -----------------------------------------------------------------
 
     def replace(self, spec: TableSpec, df: DataFrame) -> None:
-        """Replace the table's rows; the schema stays the declared one."""
+        """Replace the table's rows; the schema stays the declared one.
+
+        Until the new rows are complete, and if writing them fails, readers see the old ones.
+        """
         rows = select_declared(df, spec.schema)
         if spec.partition_by:
             rows = rows.hint("rebalance", *spec.partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
-        writer.parquet(self.path(spec))
+        now, beside = self._folders(spec)
+        writer.parquet(beside if self._completed(now) else now)
 
     def truncate(self, spec: TableSpec) -> None:
         """Remove every row and keep the declared schema."""

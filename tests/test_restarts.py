@@ -5,14 +5,17 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerwise.operators.intervals import daily_balances
 from ledgerwise.operators.joins import bounded_broadcast
 from ledgerwise.operators.quality import missing_rate_days
 from ledgerwise.plans import catalog
 from ledgerwise.plans.jobs import LedgerJobs
 from ledgerwise.sources.csv import single_byte_translation
 from ledgerwise.sources.tables import BankTables
-from ledgerwise.sources.warehouse import BALANCE, TURNOVER, Warehouse
+from ledgerwise.sources.warehouse import BALANCE, DETAIL, TURNOVER, Warehouse
 from tests.golden import A, d, golden_tables, m, write_tables
 
 FIRST, LAST = d("2018-01-01"), d("2018-01-31")
@@ -114,7 +117,7 @@ def test_undeclared_table_takes_types_and_missing_values_from_its_file(spark, tm
     path = tmp_path / "extract.csv"
     path.write_text('key;rate;day;empty;note\n1;1.5;01.02.2018;NA;"a ""NA""\nb"\n-2;NaN;N/A;;NULL\n', encoding="utf-8")
     jobs = jobs_over(spark, golden_tables())
-    loaded = jobs.load_table("extract", str(path), sep=";")
+    loaded = jobs.load_table("extract", str(path), sep=";", multi_line=True)
     assert [t for _, t in loaded.dtypes] == ["bigint", "double", "string", "double", "string"]
     assert sorted(map(tuple, loaded.collect())) == [(-2, None, None, None, None), (1, 1.5, "01.02.2018", None, 'a "NA"\nb')]
     assert [r.table_name for r in jobs.log.read().collect()] == ["extract"]
@@ -138,3 +141,78 @@ def test_broadcast_check_counts_without_a_limit(spark):
 def test_multi_byte_encodings_are_refused(encoding):
     with pytest.raises(ValueError, match="single-byte"):
         single_byte_translation(encoding)
+
+
+def failing(rows):
+    """The same rows, but writing the last of them fails."""
+    last = F.col("account_rk") == rows.agg(F.max("account_rk")).first()[0]
+    return rows.repartition(4).withColumn("currency_rk", F.when(last, F.raise_error(F.lit("disk full")).cast("long")).otherwise(F.col("currency_rk")))
+
+
+def test_a_table_survives_a_failed_replacement(spark, monkeypatch):
+    jobs = jobs_over(spark, golden_tables())
+    spec, warehouse = DETAIL["md_account_d"], jobs.warehouse
+    for accounts in (jobs.tables.accounts, jobs.tables.accounts.where("account_rk < 3")):
+        warehouse.replace(spec, accounts)
+        before = rows(jobs, spec)
+        assert len(before) == accounts.count()
+        with pytest.raises(Exception, match="disk full"):
+            warehouse.replace(spec, failing(accounts))
+        assert rows(jobs, spec) == before
+    with monkeypatch.context() as patch:
+        patch.setattr("ledgerwise.plans.jobs.updated_accounts", lambda known, *_: known.withColumn("currency_rk", late_error()))
+        patch.setattr(DataFrame, "checkpoint", lambda df, *_: df)
+        with pytest.raises(Exception, match="disk full"):
+            jobs.update_accounts(jobs.tables.accounts.drop("data_actual_date", "data_actual_end_date"), FIRST)
+    assert rows(jobs, spec) == before
+
+
+def late_error():
+    return F.raise_error(F.lit("disk full")).cast("long")
+
+
+def test_an_interrupted_backfill_goes_on_part_way(spark, monkeypatch):
+    jobs = jobs_over(spark, golden_tables())
+    jobs.close_month("2018-02-01")
+    whole, write = rows(jobs, BALANCE), jobs.warehouse.overwrite_slices
+
+    def stop_later(spec, df, requested, *rest):
+        if {"on_date": LAST} in requested:
+            raise RuntimeError("stopped while writing")
+        write(spec, df, requested, *rest)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs.warehouse, "overwrite_slices", stop_later)
+        with pytest.raises(RuntimeError):
+            jobs.backfill(FIRST, LAST)
+    assert FIRST < jobs.resume_backfill(FIRST, LAST) <= LAST
+    assert rows(jobs, BALANCE) == whole
+
+
+def test_a_late_refresh_leaves_nothing_to_resume(spark):
+    jobs = jobs_over(spark, golden_tables())
+    jobs.close_month("2018-02-01")
+    jobs.refresh_late_day(d("2018-01-15"), FIRST, LAST)
+    logged = jobs.log.read().count()
+    assert jobs.resume_backfill(FIRST, LAST) is None
+    assert jobs.log.read().count() == logged
+
+
+def test_newest_turnover_comes_first(spark, data_root):
+    found = [(r.on_date, r.account_rk) for r in catalog.turnover_by_date_desc(spark, f"{data_root}/sf0.001").collect()]
+    assert len({day for day, _ in found}) > 1
+    assert found == sorted(found, key=lambda r: (-r[0].toordinal(), r[1] is None, r[1] or 0))
+
+
+def test_ranges_list_the_daily_balances(spark, data_root):
+    """Listing the days of all ranges gives the daily balances; neighbouring ranges differ."""
+    folder = f"{data_root}/sf0.001"
+    months = (d("2018-02-01"),)
+    ranges = catalog.balance_intervals(spark, folder, months).checkpoint()
+    daily = catalog.balance_backfill(spark, folder, months[0])
+    listed = daily_balances(ranges, FIRST, LAST)
+    assert listed.count() == daily.count() and listed.exceptAll(daily.select(listed.columns)).isEmpty()
+    by_account = sorted(ranges.collect(), key=lambda r: (r.account_rk, r.from_date))
+    for a, b in zip(by_account, by_account[1:]):
+        assert a.account_rk != b.account_rk or a.to_date < b.from_date
+        assert a.account_rk != b.account_rk or (b.from_date - a.to_date).days > 1 or a[3:] != b[3:]

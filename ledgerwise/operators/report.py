@@ -234,3 +234,21 @@ def report_changes(submitted: DataFrame, restated: DataFrame) -> DataFrame:
     both = both.groupBy(*row, "measure").agg(F.max("submitted").alias("submitted"), F.max("restated").alias("restated"))
     change = to_money(zero_if_null(F.col("restated")) - zero_if_null(F.col("submitted")))
     return both.where(~F.col("submitted").eqNullSafe(F.col("restated"))).withColumn("change", change)
+
+
+def with_subtotals(rows: DataFrame) -> DataFrame:
+    """Form 101 rows with totals for each three-digit ledger group and each chapter, by characteristic.
+
+    A measure's total ignores NULL and is NULL if all its values are. ``level`` tells rows of ledgers, groups and
+    chapters apart.
+    """
+    report = ["from_date", "to_date", "chapter", "characteristic"]
+    measures = [m for m in F101_MEASURES if not m.startswith("r_")]
+    group = (F.col("ledger_account") / 100).cast("int").alias("ledger_group")
+    ledgers = rows.select(F.lit("ledger").alias("level"), *report, group, "ledger_account", *measures)
+    totals = ledgers.groupingSets([[*report, "ledger_group"], report], *report, "ledger_group").agg(
+        F.grouping("ledger_group").alias("whole"), *(to_money(F.sum(m)).alias(m) for m in measures)
+    )
+    level = F.when(F.col("whole") == 1, "chapter").otherwise("group").alias("level")
+    totals = totals.select(level, *report, "ledger_group", F.lit(None).cast("int").alias("ledger_account"), *measures)
+    return ledgers.unionByName(totals).select("from_date", "to_date", "level", "chapter", "characteristic", "ledger_group", "ledger_account", *measures)

@@ -297,6 +297,17 @@ def fx_lot_results(spark: SparkSession, source_dir: str, report_dates: tuple[Dat
     return lots.fx_lot_results(t.postings, t.balances, t.accounts, t.rates, start, end)
 
 
+def carried_rate_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Foreign-currency turnover on days without a rate, at the last known one."""
+    t = BankTables.read(spark, source_dir)
+    return V.carried_rate_turnover(t.postings, t.accounts, t.rates)
+
+
+def report_subtotals(spark: SparkSession, source_dir: str, report_date: DateLike = REPORT_DATE) -> DataFrame:
+    """The month's form 101 with totals by ledger group and chapter."""
+    return R.with_subtotals(form_101(spark, source_dir, report_date))
+
+
 def backfill_quarantine(spark: SparkSession, source_dir: str, report_date: DateLike = REPORT_DATE) -> DataFrame:
     """Accounts the month's backfill leaves out because some valid day would get
     two balance rows: the first such day and the largest numbers of distinct

@@ -4,7 +4,7 @@ Each file states in plain SQL (DuckDB dialect, the detail tables as views
 under their own names) what the run of the same name in ``catalog`` returns.
 They are written in a different shape from the Spark plans: the backfill as a
 day-by-day recursive query, form 101 as separate aggregates per measure.
-``{balance_backfill}`` in a file stands for that run's SQL.
+``{balance_backfill}`` or ``{form_101}`` in a file stands for that run's SQL.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def reference_sql() -> dict[str, str]:
         if entry.name.endswith(".sql")
     }
     for name, text in out.items():
-        out[name] = text.replace("{balance_backfill}", out["balance_backfill"])
+        out[name] = text.replace("{balance_backfill}", out["balance_backfill"]).replace("{form_101}", out["form_101"])
     for name, same in SAME_RESULT.items():
         out[name] = out[same]
     return dict(sorted(out.items()))

@@ -26,6 +26,7 @@ from ledgerwise.operators import quality as Q
 from ledgerwise.operators import report as R
 from ledgerwise.operators import turnover as T
 from ledgerwise.operators import valuation as V
+from ledgerwise.operators.activity import unusual_turnover as unusual_days
 from ledgerwise.plans.jobs import SEED_DAY, LedgerJobs
 from ledgerwise.schemas import DM_F101_ROUND_F
 from ledgerwise.sources.audit import with_durations
@@ -308,6 +309,18 @@ def report_subtotals(spark: SparkSession, source_dir: str, report_date: DateLike
     return R.with_subtotals(form_101(spark, source_dir, report_date))
 
 
+def unusual_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which an account turned over far more or less than it usually does."""
+    return unusual_days(T.day_account_sides(read_table(spark, source_dir, "ft_posting_f")))
+
+
+def counterparty_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Different counterparties per account and month and to date: sketches stored by day, then merged."""
+    jobs = jobs_for(spark, source_dir, "counterparties")
+    jobs.fill_counterparties(jobs.posting_days())
+    return jobs.counterparty_counts()
+
+
 def backfill_quarantine(spark: SparkSession, source_dir: str, report_date: DateLike = REPORT_DATE) -> DataFrame:
     """Accounts the month's backfill leaves out because some valid day would get
     two balance rows: the first such day and the largest numbers of distinct

@@ -18,6 +18,7 @@ from ledgerwise.functions.dates import DateLike, as_date, date_lit, days_between
 from ledgerwise.operators import balance as B
 from ledgerwise.operators import intervals as I
 from ledgerwise.operators import report as R
+from ledgerwise.operators.activity import counterparty_counts, counterparty_sketches
 from ledgerwise.operators.dimension import compare_accounts, updated_accounts
 from ledgerwise.operators.temporal import valid_on
 from ledgerwise.operators.turnover import account_turnover
@@ -29,6 +30,7 @@ from ledgerwise.sources.warehouse import (
     BACKFILL_STARTS,
     BALANCE,
     BALANCE_QUARANTINE,
+    COUNTERPARTIES,
     DETAIL,
     F101,
     F101_V2,
@@ -188,6 +190,19 @@ class LedgerJobs:
         """Fill turnover for every calendar day of ``[start, end]``."""
         self.fill_turnover(days_between(start, end))
 
+    # counterparties ----------------------------------------------------------
+
+    def fill_counterparties(self, days: list[DateLike]) -> None:
+        """Replace the counterparty sketches of ``days``; only these days' postings are read."""
+        slices = [{"on_date": as_date(d)} for d in days]
+        if slices:
+            postings = self.tables.postings.where(F.col("oper_date").isin([s["on_date"] for s in slices]))
+            self.warehouse.overwrite_slices(COUNTERPARTIES, counterparty_sketches(postings), slices)
+
+    def counterparty_counts(self) -> DataFrame:
+        """Different counterparties per account and month and to date, from the stored sketches."""
+        return counterparty_counts(self.warehouse.read(COUNTERPARTIES))
+
     # balances ----------------------------------------------------------------
 
     def seed_balances(self, rate_date: DateLike = SEED_DAY) -> None:

@@ -148,6 +148,15 @@ def select_declared(df, schema: T.StructType):
 
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
+# Sketches of the accounts that an account dealt with on a day; merged, they count different ones.
+DM_COUNTERPARTY_SKETCH = T.StructType(
+    [
+        T.StructField("on_date", T.DateType()),
+        T.StructField("account_rk", T.LongType()),
+        T.StructField("counterparties", T.BinaryType()),
+    ]
+)
+
 # When a balance backfill began and its first day; later log rows of the days from there on belong to that run.
 BACKFILL_STARTS = T.StructType(
     [

@@ -47,6 +47,7 @@ BALANCE_QUARANTINE = TableSpec(
 ACCOUNT_QUARANTINE = TableSpec("ds", "md_account_quarantine", S.MD_ACCOUNT_QUARANTINE)
 F101 = TableSpec("dm", "dm_f101_round_f", S.DM_F101_ROUND_F, ("from_date", "to_date"))
 F101_V2 = TableSpec("dm", "dm_f101_round_f_v2", S.DM_F101_ROUND_F)
+COUNTERPARTIES = TableSpec("dm", "dm_counterparty_sketch", S.DM_COUNTERPARTY_SKETCH, ("on_date",), ("account_rk",))
 LOG = TableSpec("logs", "load", S.LOAD_LOG)
 BACKFILL_STARTS = TableSpec("logs", "backfill_starts", S.BACKFILL_STARTS)
 

@@ -26,6 +26,7 @@ UNITS = (
     "seconds minutes hours days weeks months years"
 ).split()
 BROADCAST_WINDOWS = 500_000
+DOCUMENT = ["doc_id", "text_hash"]  # what tells documents apart
 
 
 def _template(words: str) -> str:
@@ -38,8 +39,8 @@ def _template(words: str) -> str:
     return rf"split(regexp_replace({text}, '[^\\p{{L}}\\p{{M}}# ]++', ''), ' ')"
 
 
-def template_windows(table: DataFrame, key: str, size: int, changeable: bool = True) -> DataFrame:
-    """(key, at, window, slots): every window of `size` template words of each text.
+def template_windows(table: DataFrame, keys: list[str], size: int, changeable: bool = True) -> DataFrame:
+    """(*keys, at, window, slots): every window of `size` template words of each text.
 
     `window` is a hash, `at` the place of its first word. `slots` has the original word for each
     placeholder of the window and '' for other words; it is null in a window without placeholders.
@@ -58,23 +59,23 @@ def template_windows(table: DataFrame, key: str, size: int, changeable: bool = T
     found = let("flat", spaced("coalesce(text, '')"), let("words", words_of("flat"), found))
     dense = F.expr(f"2 * size(filter(slots, s -> s != '')) > {size if changeable else 0}")
     hashed = F.when(F.col("slots").isNotNull() & dense, F.xxhash64("window", "slots")).otherwise(F.col("window"))
-    return table.select(key, F.expr(f"inline({found})")).select(key, "at", hashed.alias("window"), "slots")
+    return table.select(*keys, F.expr(f"inline({found})")).select(*keys, "at", hashed.alias("window"), "slots")
 
 
 def _passages(docs: DataFrame, items: DataFrame, window: int, least_words: int, changeable: bool) -> DataFrame:
-    """Passages of items (item_id, text, item_words) in documents (doc, text), by windows of one size."""
+    """Passages of items (item_id, text, item_words) in documents (doc_id, text_hash, text), by windows of one size."""
     cases = F.explode(F.array_distinct(F.array("text", F.lower("text"), F.initcap("text")))).alias("text")
-    wanted = checkpointed(template_windows(items.select("item_id", cases), "item_id", window, changeable).distinct())
+    wanted = checkpointed(template_windows(items.select("item_id", cases), ["item_id"], window, changeable).distinct())
     wanted = wanted.select("item_id", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"))
-    matches = template_windows(docs, "doc", window, changeable).join(small_enough(wanted, BROADCAST_WINDOWS), "window")
+    matches = template_windows(docs, DOCUMENT, window, changeable).join(small_enough(wanted, BROADCAST_WINDOWS), "window")
     pairs = F.expr("IF(item_slots <=> slots, NULL, filter(arrays_zip(item_slots, slots), p -> p.item_slots != ''))")
     copied = F.expr("IF(item_slots <=> slots, item_at, NULL)")
     # Windows in a row that hold the words needed; `copied` is sorted, so its places must rise by one.
     in_a_row = f"greatest(least({least_words}, item_words) - {window}, 0)"
     verbatim = f"exists(transform(copied, (at, i) -> coalesce(get(copied, i + {in_a_row}) = at + {in_a_row}, false)), hit -> hit)"
     return (
-        matches.select("doc", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", pairs.alias("pairs"), copied.alias("copied"))
-        .groupBy("doc", "item_id", "shift")
+        matches.select(*DOCUMENT, "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", pairs.alias("pairs"), copied.alias("copied"))
+        .groupBy(*DOCUMENT, "item_id", "shift")
         .agg(
             (F.count_distinct("item_at") + window - 1).alias("n_words"),
             F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
@@ -102,15 +103,15 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, window: int = 8, leas
     items = checkpointed(benchmark.filter("text IS NOT NULL").select("item_id", "text", n_words))
     lengths = items.groupBy("item_id").agg(F.max("item_words").alias("item_words"))
     items = checkpointed(items.drop("item_words").join(lengths, "item_id").filter(F.col("item_words") >= shortest_item))
-    docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), "text")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     found = _passages(docs, items.filter(F.col("item_words") >= window), window, least_words, changeable=True)
     short = items.filter(F.col("item_words") < window).select("item_words").distinct().collect()
     for size in sorted(row.item_words for row in short):
         found = found.unionByName(_passages(docs, items.filter(F.col("item_words") == size), size, least_words, changeable=False))
     changed = F.expr("exists(pairs, p -> p.item_slots != p.slots)")
-    passages = found.groupBy("doc", "item_id").agg(
+    passages = found.groupBy(*DOCUMENT, "item_id").agg(
         F.max("n_words").alias("n_words"),
         F.first("item_words").alias("item_words"),
         F.min_by(changed, -F.col("n_words")).alias("changed_slots"),
     )
-    return passages.select("doc.doc_id", "item_id", "n_words", "item_words", "changed_slots")
+    return passages.select("doc_id", "item_id", "n_words", "item_words", "changed_slots")

@@ -90,6 +90,19 @@ def changes(accounts: DataFrame, turnover: DataFrame, seed: DataFrame, start: Da
     )
 
 
+def with_opening(ranges: DataFrame, seed: DataFrame, start: DateLike) -> DataFrame:
+    """The ranges of ``changes`` with ``balance_in``: the balance of the day before each begins.
+
+    On ``start`` that is the seed; a day without a balance counts as 0.
+    """
+    day_before = F.date_sub(date_lit(start), 1)
+    seeds = seed.select("account_rk", day_before.alias("from_date"), day_before.alias("to_date"), "balance_out")
+    last = F.lag(F.struct("to_date", "balance_out")).over(Window.partitionBy("account_rk").orderBy("from_date"))
+    rows = ranges.unionByName(seeds, allowMissingColumns=True).withColumn("last", last)
+    held = F.when(F.col("last.to_date") == F.date_sub("from_date", 1), F.col("last.balance_out"))
+    return rows.withColumn("balance_in", zero_if_null(held)).drop("last").where(F.col("from_date") >= date_lit(start))
+
+
 def balance_intervals(accounts: DataFrame, turnover: DataFrame, seed: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """The longest ranges of days of ``[start, end]`` on which an account's currency and balances stay the same.
 

@@ -27,6 +27,8 @@ from ledgerwise.operators import report as R
 from ledgerwise.operators import turnover as T
 from ledgerwise.operators import valuation as V
 from ledgerwise.operators.activity import unusual_turnover as unusual_days
+from ledgerwise.operators.cycles import circular_payments as payment_cycles
+from ledgerwise.operators.statements import account_statements as statements
 from ledgerwise.plans.jobs import SEED_DAY, LedgerJobs
 from ledgerwise.schemas import DM_F101_ROUND_F
 from ledgerwise.sources.audit import with_durations
@@ -107,6 +109,12 @@ def ledger_correspondence(spark: SparkSession, source_dir: str) -> DataFrame:
     return V.ledger_correspondence(t.postings, t.accounts, t.rates)
 
 
+def circular_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money that returns to its first account over two others within a week."""
+    t = BankTables.read(spark, source_dir)
+    return payment_cycles(t.postings, t.accounts, t.rates)
+
+
 # data-quality checks ---------------------------------------------------------
 
 
@@ -225,6 +233,13 @@ def balance_reconciliation(spark: SparkSession, source_dir: str, report_date: Da
     return Q.balance_reconciliation(t.accounts, opening, turnover, balances, start, end)
 
 
+def account_statements(spark: SparkSession, source_dir: str, report_date: DateLike = REPORT_DATE) -> DataFrame:
+    """The month's postings of each account, with counterparties and the balances around their day."""
+    t = BankTables.read(spark, source_dir)
+    start, end, opening_day = report_period(report_date)
+    return statements(t.postings, t.accounts, t.rates, _opening_rows(t, opening_day), start, end)
+
+
 # jobs that maintain the marts ------------------------------------------------
 
 

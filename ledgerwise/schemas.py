@@ -157,6 +157,30 @@ DM_COUNTERPARTY_SKETCH = T.StructType(
     ]
 )
 
+# What each batch of a posting stream moved on an account in a day.
+STREAMED_TURNOVER = T.StructType(
+    [
+        T.StructField("on_date", T.DateType()),
+        T.StructField("account_rk", T.LongType()),
+        T.StructField("credit_amount", MONEY),
+        T.StructField("debet_amount", MONEY),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+# Overdraft alerts in the order of their batches; ``status`` is raised, changed or withdrawn.
+OVERDRAFT_ALERTS = T.StructType(
+    [
+        T.StructField("account_rk", T.LongType()),
+        T.StructField("on_date", T.DateType()),
+        T.StructField("currency_rk", T.LongType()),
+        T.StructField("previous_balance", MONEY),
+        T.StructField("balance_out", MONEY),
+        T.StructField("status", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
 # When a balance backfill began and its first day; later log rows of the days from there on belong to that run.
 BACKFILL_STARTS = T.StructType(
     [

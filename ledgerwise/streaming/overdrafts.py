@@ -58,9 +58,10 @@ class OverdraftStream:
         return latest.where("latest.status != 'withdrawn'").select("account_rk", "on_date", *(f"latest.{c}" for c in VALUES))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch has the same rows again, so no slice is ever left to be emptied.
         part = [{"batch_id": batch_id}]
         sides = day_account_sides(postings_between(batch, self.start, self.end)).where(F.col("account_rk").isNotNull())
-        self.warehouse.overwrite_slices(MOVED, sides.withColumn("batch_id", F.lit(batch_id).cast("long")), part)
+        self.warehouse.overwrite_slices(MOVED, sides.withColumn("batch_id", F.lit(batch_id).cast("long")), part, part)
         moved = self.warehouse.read(MOVED).where(F.col("batch_id") <= batch_id)
         touched = moved.where(F.col("batch_id") == batch_id).select("account_rk").distinct().checkpoint()
 
@@ -76,7 +77,7 @@ class OverdraftStream:
         news = now.join(told, ["account_rk", "on_date"], "full").where(~F.col("now").eqNullSafe(F.col("told")))
         news = news.select("account_rk", "on_date", F.coalesce("now", "told").alias("alert"), status.alias("status"))
         news = news.select("account_rk", "on_date", "alert.*", "status", F.lit(batch_id).cast("long").alias("batch_id"))
-        self.warehouse.overwrite_slices(ALERTS, news.checkpoint(), part)
+        self.warehouse.overwrite_slices(ALERTS, news.checkpoint(), part, part)
 
     def start_query(self, postings: DataFrame, processing_time: str | None = None) -> StreamingQuery:
         """Start watching; without ``processing_time`` the query ends once it has read what is there."""

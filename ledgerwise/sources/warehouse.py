@@ -87,11 +87,14 @@ class Warehouse:
         return sorted([folder, f"{folder}.beside"], key=self._completed, reverse=True)
 
     def _completed(self, folder: str) -> int:
-        """When the last complete write to a folder ended, in milliseconds; 0 without one."""
-        jvm = self.spark.sparkContext._jvm
-        mark = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-        files = mark.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return files.getFileStatus(mark).getModificationTime() if files.exists(mark) else 0
+        """When the last complete write of a whole table to a folder ended, in milliseconds; 0 without one."""
+        return self._modified(f"{folder}/_SUCCESS")
+
+    def _modified(self, path: str) -> int:
+        """When a file or folder last changed, in milliseconds; 0 if there is none."""
+        found = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return files.getFileStatus(found).getModificationTime() if files.exists(found) else 0
 
     def path(self, spec: TableSpec) -> str:
         """The folder that holds the table's rows now."""
@@ -130,7 +133,8 @@ class Warehouse:
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         now, beside = self._folders(spec)
-        writer.parquet(beside if self._completed(now) else now)
+        # Slices leave no mark of completion, so any folder that is there may hold rows.
+        writer.parquet(beside if self._modified(now) else now)
 
     def truncate(self, spec: TableSpec) -> None:
         """Remove every row and keep the declared schema."""

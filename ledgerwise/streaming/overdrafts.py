@@ -20,6 +20,7 @@ from ledgerwise.operators.intervals import changes, with_opening
 from ledgerwise.operators.turnover import day_account_sides, postings_between
 from ledgerwise.sources.checkpoints import checkpoint_folder
 from ledgerwise.sources.warehouse import TableSpec, Warehouse
+from ledgerwise.streaming.turnover import as_one_batch
 
 MOVED = TableSpec("ds", "streamed_turnover", S.STREAMED_TURNOVER, ("batch_id",), ("account_rk",))
 ALERTS = TableSpec("dm", "overdraft_alerts", S.OVERDRAFT_ALERTS, ("batch_id",), ("account_rk",))
@@ -42,6 +43,10 @@ def overdrafts(accounts: DataFrame, turnover: DataFrame, balances: DataFrame, st
     )
 
 
+def _summed(moved: DataFrame, *keys: str) -> DataFrame:
+    return moved.groupBy(*keys).agg(*[to_money(F.sum(c)).alias(c) for c in ("credit_amount", "debet_amount")])
+
+
 class OverdraftStream:
     """Keeps overdraft alerts of ``[start, end]`` true to the postings seen, in any order."""
 
@@ -68,8 +73,7 @@ class OverdraftStream:
         def of_touched(rows: DataFrame) -> DataFrame:
             return rows.join(touched, "account_rk", "left_semi")
 
-        sums = [to_money(F.sum(c)).alias(c) for c in ("credit_amount", "debet_amount")]
-        turnover = of_touched(moved).groupBy("on_date", "account_rk").agg(*sums)
+        turnover = _summed(of_touched(moved), "on_date", "account_rk")
         now = overdrafts(of_touched(self.accounts), turnover, of_touched(self.balances), self.start, self.end)
         now = now.select("account_rk", "on_date", F.struct(*VALUES).alias("now"))
         told = of_touched(self.alerts(batch_id)).select("account_rk", "on_date", F.struct(*VALUES).alias("told"))
@@ -79,6 +83,10 @@ class OverdraftStream:
         news = news.select("account_rk", "on_date", "alert.*", "status", F.lit(batch_id).cast("long").alias("batch_id"))
         self.warehouse.overwrite_slices(ALERTS, news.checkpoint(), part, part)
 
+    def merge_batches(self) -> None:
+        """Add up the daily sums of earlier batches, so that new ones read fewer rows. Call it while the stream is stopped."""
+        self.warehouse.replace(MOVED, _summed(as_one_batch(self.warehouse.read(MOVED)), "batch_id", "on_date", "account_rk"))
+
     def start_query(self, postings: DataFrame, processing_time: str | None = None) -> StreamingQuery:
         """Start watching; without ``processing_time`` the query ends once it has read what is there."""
         trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from ledgerwise import schemas as S
 from ledgerwise.sources.warehouse import Warehouse
-from ledgerwise.streaming.overdrafts import ALERTS, OverdraftStream
+from ledgerwise.streaming.overdrafts import ALERTS, MOVED, OverdraftStream
+from ledgerwise.streaming.turnover import MERGED
 from tests.golden import A, OPEN, P, d, m
 
 START, END = d("2018-01-01"), d("2018-01-31")
@@ -49,3 +50,17 @@ def test_accounts_with_two_opening_balances_and_empty_batches_give_no_alert(spar
     stream.process_batch(posted(spark, ("2018-01-10", 1, 2, "150")), 0)
     stream.process_batch(posted(spark, ("2018-01-10", 1, 2, "1")).limit(0), 1)
     assert told(stream) == [(0, 2, 10, "raised", -150)]
+
+
+def test_merged_batches_keep_the_sums_and_the_newest_batch_can_be_repeated(spark):
+    stream = watching(spark)
+    batches = [posted(spark, ("2018-01-10", 1, None, "60")), posted(spark, ("2018-01-10", 1, None, "30")), posted(spark, ("2018-01-10", 1, None, "20"))]
+    for number, batch in enumerate(batches):
+        stream.process_batch(batch, number)
+    for _ in range(2):
+        stream.merge_batches()
+        assert sorted((r.batch_id, int(r.credit_amount)) for r in stream.warehouse.read(MOVED).collect()) == [(MERGED, 90), (2, 20)]
+        stream.process_batch(batches[2], 2)
+        assert told(stream) == [(2, 1, 10, "raised", -10)]
+    stream.process_batch(posted(spark, ("2018-01-09", None, 1, "10")), 3)
+    assert told(stream)[1:] == [(3, 1, 10, "withdrawn", -10)]

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from ledgerwise.operators.intervals import daily_balances
 from ledgerwise.operators.joins import bounded_broadcast
 from ledgerwise.operators.quality import missing_rate_days
+from ledgerwise.operators.turnover import account_turnover
 from ledgerwise.plans import catalog
 from ledgerwise.plans.jobs import LedgerJobs
 from ledgerwise.sources.csv import single_byte_translation
 from ledgerwise.sources.tables import BankTables
 from ledgerwise.sources.warehouse import BALANCE, DETAIL, TURNOVER, Warehouse
+from ledgerwise.streaming.turnover import TurnoverStream
 from tests.golden import A, d, golden_tables, m, write_tables
 
 FIRST, LAST = d("2018-01-01"), d("2018-01-31")
@@ -167,6 +169,20 @@ def test_a_table_survives_a_failed_replacement(spark, monkeypatch):
     assert rows(jobs, spec) == before
 
 
+def test_merged_stream_batches_still_count_for_later_ones(spark):
+    jobs = jobs_over(spark, golden_tables())
+    stream, postings = TurnoverStream(jobs), jobs.tables.postings
+    parts = [spark.createDataFrame(postings.collect()[part::3], postings.schema) for part in range(3)]
+    stream.process_batch(parts[0], 0)
+    stream.process_batch(parts[1], 1)
+    stream.merge_batches()
+    stream.process_batch(parts[1], 1)
+    stream.process_batch(parts[2], 2)
+    assert stream.staged_postings().count() == postings.count()
+    batch = account_turnover(postings, jobs.tables.accounts, jobs.tables.rates)
+    assert rows(jobs, TURNOVER) == sorted(batch.collect(), key=repr)
+
+
 def late_error():
     return F.raise_error(F.lit("disk full")).cast("long")
 

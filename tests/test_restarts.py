@@ -175,7 +175,9 @@ def test_merged_stream_batches_still_count_for_later_ones(spark):
     parts = [spark.createDataFrame(postings.collect()[part::3], postings.schema) for part in range(3)]
     stream.process_batch(parts[0], 0)
     stream.process_batch(parts[1], 1)
+    before = stream.stage_path
     stream.merge_batches()
+    assert stream.stage_path != before  # so a merge that fails half-way loses nothing
     stream.process_batch(parts[1], 1)
     stream.process_batch(parts[2], 2)
     assert stream.staged_postings().count() == postings.count()

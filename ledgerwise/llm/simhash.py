@@ -75,7 +75,8 @@ def near_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     low, high = index.withColumnRenamed("fingerprint", "low"), index.withColumnRenamed("fingerprint", "high")
     distance = F.bit_count(F.col("low").bitwiseXOR(F.col("high")))
     near = (F.col("low") < F.col("high")) & (distance <= max_distance)
-    return low.join(high, ["positions", "bytes"]).filter(near).select("low", "high", distance.alias("distance")).distinct()
+    # The index is many times larger than the fingerprints that Spark would judge it by, so it must not be broadcast.
+    return low.join(high.hint("merge"), ["positions", "bytes"]).filter(near).select("low", "high", distance.alias("distance")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -91,11 +92,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     pairs = near_pairs(first, max_distance).select("low", "high")
     groups = smallest_reachable(pairs)
     member = F.coalesce("component", "fingerprint")
-    named = first.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+    named = first.join(groups.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", member.alias("component")
     )
     ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(ids, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    named = named.join(ids.hint("merge"), "component").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

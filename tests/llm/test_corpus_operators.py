@@ -13,6 +13,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_each_group
 from ledgerwise.llm import personal_data as P
@@ -23,7 +24,7 @@ from ledgerwise.llm.packing import first_fit_decreasing, pack_documents
 from ledgerwise.llm.quality_model import fit_quality_model, quality_column
 from ledgerwise.llm.quality_rules import quality_verdicts
 from ledgerwise.llm.sharding import assign_shards
-from ledgerwise.llm.simhash import near_duplicates
+from ledgerwise.llm.simhash import near_duplicates, near_pairs
 from ledgerwise.llm.token_counts import count_tokens
 from tests.llm import brute_force as B
 
@@ -89,6 +90,14 @@ def test_near_duplicates_equal_all_pairs(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_the_driver_never_holds_fingerprints_or_links(spark):
+    pairs = near_pairs(spark.range(0, 64).select(F.col("id").alias("fingerprint")), 2)
+    named = near_duplicates(spark.createDataFrame([(i, sentence(i, 9)) for i in range(9)], "doc_id long, text string"))
+    for found in (pairs, named):
+        assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert pairs.count() == sum((a ^ b).bit_count() <= 2 for a in range(64) for b in range(a))
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     one, two, three = (sentence(i, 60) for i in (1, 2, 3))
     rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (2, three), (4, three)]

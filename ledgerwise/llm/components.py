@@ -16,7 +16,7 @@ def _toward_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
     near = edges
     if both_ways:
         near = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    smallest = near.groupBy("high").agg(F.min("low").alias("least"))
+    smallest = near.groupBy("high").agg(F.min("low").alias("least")).hint("merge")
     if both_ways:
         moved = near.join(smallest, "high").filter("low > high").select(
             F.col("low").alias("high"), F.least("high", "least").alias("low")
@@ -33,6 +33,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     `links` has two columns of node numbers, in any order and repeated at will. Links with a null
     end or from a node to itself don't count. Alternating large-star and small-star rounds
     shrink the graph to one star for each component; each round is written to the checkpoint folder.
+    No side of a join is broadcast, so the driver never holds the links.
     """
     a, b = links.columns
     edges = checkpointed(

@@ -17,7 +17,7 @@ from ledgerwise.plans import catalog
 from ledgerwise.plans.jobs import LedgerJobs
 from ledgerwise.sources.audit import Step, report_label
 from ledgerwise.sources.csv import read_csv_typed, single_byte_translation, write_csv
-from ledgerwise.sources.tables import BankTables
+from ledgerwise.sources.tables import TASK_SIZES, BankTables, read_table
 from ledgerwise.sources.warehouse import F101, F101_V2, TURNOVER, Warehouse
 from ledgerwise.streaming.turnover import TurnoverStream, read_posting_stream
 from tests.conftest import table_dir
@@ -47,6 +47,17 @@ def test_report_period_clamps_month_ends():
     assert report_period("2018-03-31") == (dt.date(2018, 2, 28), dt.date(2018, 3, 30), dt.date(2018, 2, 27))
 
 
+def test_tasks_get_a_few_megabytes_unless_the_session_has_its_own_sizes(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/numbers.parquet")
+    plain, tuned = spark.newSession(), spark.newSession()
+    for session in (plain, tuned):
+        for name, (usual, _) in TASK_SIZES.items():
+            session.conf.set(name, usual if session is plain else "5m")
+        assert read_table(session, str(tmp_path), "numbers").count() == 1
+    assert [plain.conf.get(name) for name in TASK_SIZES] == ["8388608b", "33554432b"]
+    assert {tuned.conf.get(name) for name in TASK_SIZES} == {"5m"}
+
+
 def test_cp1252_file_round_trip_keeps_codes_and_letters(spark):
     # Made-up dictionary rows, with the characters the single-byte code page adds.
     rows = [(1, "036", "Euro €é"), (2, "000", None), (3, "840", "Pound £ ends in blank "), (3, "840", "Pound £ ends in blank ")]

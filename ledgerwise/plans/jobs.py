@@ -20,6 +20,7 @@ from ledgerwise.operators import intervals as I
 from ledgerwise.operators import report as R
 from ledgerwise.operators.activity import counterparty_counts, counterparty_sketches
 from ledgerwise.operators.dimension import compare_accounts, updated_accounts
+from ledgerwise.operators.joins import bounded_broadcast
 from ledgerwise.operators.temporal import valid_on
 from ledgerwise.operators.turnover import account_turnover
 from ledgerwise.sources.audit import AuditLog, Clock, Step, report_label, utc_now
@@ -250,7 +251,8 @@ class LedgerJobs:
         seed = self.warehouse.read_slice(BALANCE, on_date=shift_days(start, -1))
         # Only days on which a balance can change are worked out and stored; the others are listed when they are written.
         changes = I.changes(accounts, turnover, seed, start, end).checkpoint()
-        ambiguous = changes.where("ambiguous").select("account_rk").distinct()
+        # These are few as a rule; broadcasting them spares a shuffle of all turnover.
+        ambiguous = bounded_broadcast(changes.where("ambiguous").select("account_rk").distinct())
         dubious = [t.join(ambiguous, "account_rk", "left_semi") for t in (accounts, turnover, seed)]
         held = B.quarantine(B.daily_inputs(*dubious, start, end)).checkpoint()
         if first > start:

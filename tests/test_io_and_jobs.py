@@ -58,6 +58,18 @@ def test_tasks_get_a_few_megabytes_unless_the_session_has_its_own_sizes(spark, t
     assert {tuned.conf.get(name) for name in TASK_SIZES} == {"5m"}
 
 
+def test_shuffles_have_more_partitions_than_the_session_asks_for(spark, tmp_path):
+    """Sums and windows can't be divided later, so a large table needs many partitions to begin with."""
+    plain, tuned, name = spark.newSession(), spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    spark.range(1).write.parquet(f"{tmp_path}/numbers.parquet")
+    plain.conf.unset(name)
+    plain.conf.set("spark.sql.shuffle.partitions", "30")
+    tuned.conf.set(name, "7")
+    for session in (plain, tuned):
+        read_table(session, str(tmp_path), "numbers")
+    assert (plain.conf.get(name), tuned.conf.get(name)) == ("300", "7")
+
+
 def test_cp1252_file_round_trip_keeps_codes_and_letters(spark):
     # Made-up dictionary rows, with the characters the single-byte code page adds.
     rows = [(1, "036", "Euro €é"), (2, "000", None), (3, "840", "Pound £ ends in blank "), (3, "840", "Pound £ ends in blank ")]

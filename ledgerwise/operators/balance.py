@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwise.functions.dates import DateLike, date_lit, date_series
+from ledgerwise.functions.dates import DateLike, as_date, date_lit, date_series
 from ledgerwise.functions.money import signed_balance, times_rate, to_money, type_sign, zero_if_null
 from ledgerwise.operators.joins import bounded_broadcast
 from ledgerwise.operators.temporal import END, START, clipped, valid_on
@@ -101,6 +101,9 @@ def roll_forward(accounts: DataFrame, previous: DataFrame, turnover: DataFrame,
     )
 
 
+# A task sums up to this many rows of accounts and days.
+ACCOUNT_DAYS_PER_TASK = 250_000
+
 _VERSION_COLS = ["account_number", "char_type", "currency_rk", "currency_code", START, END]
 
 
@@ -163,8 +166,10 @@ def daily_inputs(
         *stack("s", s_currency=F.col("currency_rk"), s_bal=F.col("balance_out"), s_bal_rub=F.col("balance_out_rub")),
     )
     # A stated number of partitions keeps adaptive execution from merging them by
-    # their size before the days multiply their rows.
-    partitions = int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # their size before the days multiply their rows; it follows the number of these.
+    days = (as_date(end) - as_date(start)).days + 1
+    least = int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(least, -(-accounts.count() * days // ACCOUNT_DAYS_PER_TASK))
     stacked = versions.unionByName(turns).unionByName(seeds).repartition(partitions, "account_rk").dropDuplicates()
     by_day = stacked.withColumn("on_date", F.explode(date_series(F.col("first_day"), F.col("last_day"))))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerwise import schemas as S
 from ledgerwise.functions.dates import parse_day_first, report_period
 from ledgerwise.operators import turnover as T
+from ledgerwise.operators.balance import daily_inputs
 from ledgerwise.plans import catalog
 from ledgerwise.plans.jobs import LedgerJobs
 from ledgerwise.sources.audit import Step, report_label
@@ -70,6 +71,16 @@ def test_shuffles_have_more_partitions_than_the_session_asks_for(spark, tmp_path
     assert (plain.conf.get(name), tuned.conf.get(name)) == ("300", "7")
 
 
+def test_daily_sums_of_more_accounts_are_spread_over_more_tasks(spark):
+    accounts = spark.range(150_000).selectExpr(
+        "id AS account_rk", "'40702' AS account_number", "'\u0410' AS char_type", "34L AS currency_rk", "'643' AS currency_code",
+        "DATE'2017-01-01' AS data_actual_date", "DATE'2050-12-31' AS data_actual_end_date",
+    )
+    none = [spark.createDataFrame([], schema) for schema in (S.DM_ACCOUNT_TURNOVER_F, S.DM_ACCOUNT_BALANCE_F)]
+    few, many = (daily_inputs(accounts, *none, "2018-01-01", end).rdd.getNumPartitions() for end in ("2018-01-01", "2018-01-31"))
+    assert (few, many) == (8, 19)
+
+
 def test_cp1252_file_round_trip_keeps_codes_and_letters(spark):
     # Made-up dictionary rows, with the characters the single-byte code page adds.
     rows = [(1, "036", "Euro €é"), (2, "000", None), (3, "840", "Pound £ ends in blank "), (3, "840", "Pound £ ends in blank ")]
